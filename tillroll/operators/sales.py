@@ -228,3 +228,131 @@ def top_products(merchandise: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select(
         "rank", "stock_code", "description", "units", "revenue", "n_orders", "n_customers"
     ).orderBy("rank")
+
+
+def country_monthly_sales(sales: DataFrame) -> DataFrame:
+    """Standard measures per country key and month."""
+    return standard_measures(sales.withColumn("country", country_key()), ["country", "year_month"])
+
+
+def country_monthly_change(country_monthly: DataFrame) -> DataFrame:
+    """Revenue change and growth of each country against its previous calendar month."""
+    revenue_only = country_monthly.select("country", "year_month", "revenue")
+    return monthly_change(revenue_only, keys=["country"])
+
+
+def product_monthly_sales(merchandise: DataFrame) -> DataFrame:
+    """Units, revenue and orders per merchandise product and month."""
+    keyed = merchandise.withColumn("stock_code", product_key())
+    per_order = keyed.groupBy("stock_code", "year_month", "invoice").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")
+    )
+    return per_order.groupBy("stock_code", "year_month").agg(
+        F.sum("units").cast("bigint").alias("units"),
+        to_decimal_total(F.sum("revenue")).alias("revenue"),
+        F.count(F.lit(1)).alias("n_orders"),
+    )
+
+
+def weekday_hour_sales(sales: DataFrame) -> DataFrame:
+    """Revenue, orders and lines per (ISO weekday, hour) pair with sales."""
+    per_order = sales.groupBy("weekday", "hour", "invoice").agg(
+        F.sum("revenue").alias("revenue"), F.count(F.lit(1)).alias("n_lines")
+    )
+    return per_order.groupBy("weekday", "hour").agg(
+        to_decimal_total(F.sum("revenue")).alias("revenue"),
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("n_lines").alias("n_lines"),
+    )
+
+
+def daily_sales(sales: DataFrame) -> DataFrame:
+    """Standard measures and line count per calendar day with sales."""
+    dated = sales.withColumn("sale_date", F.to_date("invoice_ts"))
+    return standard_measures(dated, ["sale_date"], extra=[F.sum("n_lines").alias("n_lines")])
+
+
+def invoice_summary(sales: DataFrame) -> DataFrame:
+    """One row per invoice: first time, customer, country, lines, products, units and value."""
+    return sales.groupBy("invoice").agg(
+        F.min("invoice_ts").alias("first_ts"),
+        F.min("customer_id").alias("customer_id"),
+        F.min(country_key()).alias("country"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_distinct(product_key()).alias("n_products"),
+        F.sum("quantity").cast("bigint").alias("units"),
+        to_decimal_total(F.sum("revenue")).alias("revenue"),
+    )
+
+
+def basket_stats_monthly(sales: DataFrame) -> DataFrame:
+    """Per month: orders, and lines, units and value per order."""
+    per_order = sales.groupBy("year_month", "invoice").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("quantity").alias("units"),
+        F.sum("revenue").alias("revenue"),
+    )
+    agg = per_order.groupBy("year_month").agg(
+        F.count(F.lit(1)).alias("n_orders"),
+        F.sum("n_lines").alias("_lines"),
+        F.sum("units").alias("_units"),
+        to_decimal_total(F.sum("revenue")).alias("_revenue"),
+    )
+    n = F.col("n_orders").cast("double")
+    return agg.select(
+        "year_month",
+        "n_orders",
+        (F.col("_lines").cast("double") / n).alias("avg_lines_per_order"),
+        (F.col("_units").cast("double") / n).alias("avg_units_per_order"),
+        (F.col("_revenue").cast("double") / n).alias("avg_order_value"),
+    )
+
+
+def coverage_by_country(sales: DataFrame) -> DataFrame:
+    """Per country key: lines, identified lines, revenue and the identified share of revenue."""
+    identified = F.col("customer_id").isNotNull()
+    agg = sales.groupBy(country_key().alias("country")).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(identified).alias("n_identified_lines"),
+        to_decimal_total(F.sum("revenue")).alias("revenue"),
+        to_decimal_total(F.sum(F.when(identified, F.col("revenue")).otherwise(F.lit(0)))).alias("_identified"),
+    )
+    share = F.when(F.col("revenue") != 0, F.col("_identified").cast("double") / F.col("revenue").cast("double"))
+    return agg.select("country", "n_lines", "n_identified_lines", "revenue", share.alias("identified_share"))
+
+
+def cumulative_monthly_revenue(monthly: DataFrame) -> DataFrame:
+    """Running revenue over all months and within each calendar year.
+
+    The input holds one row per calendar month, so the ordered window runs over
+    a few rows per year of history however large the sales table is.
+    """
+    by_month = Window.orderBy("year_month").rowsBetween(Window.unboundedPreceding, 0)
+    by_year = (
+        Window.partitionBy(F.substring("year_month", 1, 4))
+        .orderBy("year_month")
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
+    return monthly.select(
+        "year_month",
+        "revenue",
+        to_decimal_total(F.sum("revenue").over(by_month)).alias("running_revenue"),
+        to_decimal_total(F.sum("revenue").over(by_year)).alias("ytd_revenue"),
+    )
+
+
+def rolling_7day_revenue(daily: DataFrame, days: int = 7) -> DataFrame:
+    """Revenue of the trailing ``days`` calendar days ending at each day with sales.
+
+    Each day's revenue is sent forward to the ``days`` dates it contributes to
+    and summed per target date, so the work is a plain aggregation partitioned
+    by date rather than a window over the whole calendar in one task.
+    """
+    spread = daily.select(
+        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_ahead"), "sale_date", "revenue"
+    ).select(F.date_add("sale_date", F.col("_ahead")).alias("sale_date"), "revenue")
+    window = spread.groupBy("sale_date").agg(
+        to_decimal_total(F.sum("revenue")).alias("rolling_revenue"),
+        F.count(F.lit(1)).cast("int").alias("n_days_with_sales"),
+    )
+    return daily.select("sale_date", "revenue").join(window, "sale_date")

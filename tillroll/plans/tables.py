@@ -12,7 +12,13 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import clean, distinct_lines, identified_only, merchandise_only
+from tillroll.operators.cleaning import (
+    clean,
+    distinct_lines,
+    drop_exact_duplicates,
+    identified_only,
+    merchandise_only,
+)
 from tillroll.sources.order_lines import read_order_lines
 
 
@@ -36,6 +42,11 @@ def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     return distinct_lines(raw_lines(spark, tables))
 
 
+def distinct(spark: SparkSession, tables: str) -> DataFrame:
+    """One row per distinct stored line, the eight source columns only."""
+    return drop_exact_duplicates(raw_lines(spark, tables))
+
+
 def valid_sales(spark: SparkSession, tables: str) -> DataFrame:
     """Valid sales derived from the raw history (deduplicated, rule breakers removed)."""
     return clean(raw_lines(spark, tables))
