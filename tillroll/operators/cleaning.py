@@ -72,9 +72,10 @@ def _any_rule(rules: Mapping[str, Column]) -> Column:
     return out
 
 
-def with_sale_fields(lines: DataFrame) -> DataFrame:
-    """Add revenue (exact), year_month, ISO weekday and hour."""
+def with_sale_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The ``keep`` columns and line fields, plus revenue (exact), year_month, ISO weekday and hour."""
     return lines.select(
+        *keep,
         *LINE_FIELDS,
         revenue_of().alias("revenue"),
         year_month_of().alias("year_month"),

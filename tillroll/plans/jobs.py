@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import approx, cancellations, cleaning, customers, products, quality, sales
+import posixpath
+
+from tillroll.operators import approx, cancellations, cleaning, customers, feed, products, quality, sales
+from tillroll.plans import pipelines
 from tillroll.plans import tables as T
+from tillroll.plans.workspace import run_dir
+from tillroll.streaming import feed_stream
 from tillroll.sources.order_lines import schema_check as _schema_check
 
 
@@ -283,3 +288,81 @@ def approx_order_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
 
 def approx_country_distincts(spark: SparkSession, tables: str) -> DataFrame:
     return approx.approx_country_distincts(T.valid_sales(spark, tables))
+
+
+# Writing jobs: data check, cleaning, month refresh and the dashboard summary.
+
+
+def check_raw_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return pipelines.check_raw_lines(spark, tables)
+
+
+def clean_raw_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return pipelines.clean_raw_lines(spark, tables)
+
+
+def anomalous_lines(spark: SparkSession, tables: str) -> DataFrame:
+    return pipelines.anomalous_lines(spark, tables)
+
+
+def refresh_month_partition(spark: SparkSession, tables: str) -> DataFrame:
+    return pipelines.refresh_month_partition(spark, tables)
+
+
+def business_summary_report(spark: SparkSession, tables: str) -> DataFrame:
+    return pipelines.business_summary_report(spark, tables)
+
+
+# The till feed.
+
+
+def feed_redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
+    return feed.redelivery_report(T.line_feed(spark, tables))
+
+
+def _feed_stream(spark: SparkSession, tables: str) -> DataFrame:
+    return feed_stream.read_feed(spark, tables.rstrip("/"), pattern="line_feed.parquet")
+
+
+def stream_clean_feed(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_clean_feed")
+    feed_stream.clean_feed(_feed_stream(spark, tables), out)
+    return (
+        spark.read.schema(feed_stream.FEED_SALES_SCHEMA)
+        .parquet(posixpath.join(out, "sales"))
+        .select(*[f.name for f in feed_stream.FEED_SALES_SCHEMA.fields if f.name != "batch_id"])
+    )
+
+
+def stream_anomalous_lines(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_anomalous_lines")
+    feed_stream.anomalous_lines(_feed_stream(spark, tables), out)
+    return spark.read.parquet(posixpath.join(out, "quarantine"))
+
+
+def stream_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_monthly_revenue")
+    feed_stream.monthly_revenue(_feed_stream(spark, tables), out)
+    return spark.read.schema(feed_stream.MONTHLY_SCHEMA).parquet(posixpath.join(out, "monthly")).select(
+        "year_month", "n_lines", "revenue", "n_orders", "n_customers"
+    )
+
+
+def stream_customer_last_purchase(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_customer_last_purchase")
+    feed_stream.customer_last_purchase(_feed_stream(spark, tables), out)
+    return spark.read.parquet(posixpath.join(out, "customers")).select(
+        "customer_id", "first_purchase_ts", "last_purchase_ts", "n_orders", "n_lines", "revenue"
+    )
+
+
+def stream_late_lines(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_late_lines")
+    feed_stream.late_lines(_feed_stream(spark, tables), out)
+    return spark.read.parquet(posixpath.join(out, "late"))
+
+
+def stream_windowed_hourly_revenue(spark: SparkSession, tables: str) -> DataFrame:
+    out = run_dir(spark, "stream_windowed_hourly_revenue")
+    feed_stream.windowed_hourly_revenue(_feed_stream(spark, tables), out)
+    return spark.read.parquet(posixpath.join(out, "hourly"))

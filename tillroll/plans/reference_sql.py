@@ -153,7 +153,7 @@ SELECT {_LINE},
   list_filter([CASE WHEN r_cancelled THEN 'cancelled' END,
                CASE WHEN r_quantity THEN 'non_positive_quantity' END,
                CASE WHEN r_price THEN 'non_positive_price' END,
-               CASE WHEN r_missing THEN 'missing_required' END], x -> x IS NOT NULL) AS reasons
+               CASE WHEN r_missing THEN 'missing_required' END], lambda x: x IS NOT NULL) AS reasons
 FROM flagged WHERE r_cancelled OR r_quantity OR r_price OR r_missing
 """)
 
@@ -571,7 +571,7 @@ SELECT event_id, arrived_at, {_LINE},
   list_filter([CASE WHEN r_cancelled THEN 'cancelled' END,
                CASE WHEN r_quantity THEN 'non_positive_quantity' END,
                CASE WHEN r_price THEN 'non_positive_price' END,
-               CASE WHEN r_missing THEN 'missing_required' END], x -> x IS NOT NULL) AS reasons
+               CASE WHEN r_missing THEN 'missing_required' END], lambda x: x IS NOT NULL) AS reasons
 FROM feed_flagged WHERE r_cancelled OR r_quantity OR r_price OR r_missing
 """)
 
@@ -615,3 +615,24 @@ SELECT *, CASE WHEN recency_days <= 90 THEN 'active' WHEN recency_days <= 180 TH
 FROM merged
 """
 )
+
+
+BUSINESS_SUMMARY_REPORT = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report, (SELECT count(*) FROM ({body})) AS n_rows"
+    for name, body in [
+        ("sales_kpis", SALES_KPIS),
+        ("monthly_sales", MONTHLY_SALES),
+        ("monthly_change", MONTHLY_CHANGE),
+        ("country_sales", COUNTRY_SALES),
+        ("product_sales", PRODUCT_SALES),
+        ("weekday_sales", WEEKDAY_SALES),
+        ("hourly_sales", HOURLY_SALES),
+        ("customer_metrics", CUSTOMER_METRICS),
+        ("segment_summary", SEGMENT_SUMMARY),
+        ("customer_coverage", CUSTOMER_COVERAGE),
+        ("month_completeness", MONTH_COMPLETENESS),
+        ("top_months", TOP_MONTHS),
+        ("top_markets", TOP_MARKETS),
+        ("top_products", TOP_PRODUCTS),
+    ]
+)

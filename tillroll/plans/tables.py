@@ -19,7 +19,8 @@ from tillroll.operators.cleaning import (
     identified_only,
     merchandise_only,
 )
-from tillroll.sources.order_lines import read_order_lines
+from tillroll.schema import FEED_SCHEMA
+from tillroll.sources.order_lines import read_declared, read_order_lines
 
 
 def table_path(tables: str, name: str) -> str:
@@ -37,6 +38,11 @@ def fee_codes(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, "fee_codes"))
 
 
+def line_feed(spark: SparkSession, tables: str) -> DataFrame:
+    """The till feed as a table: every delivered message, redeliveries included."""
+    return read_declared(spark, table_path(tables, "line_feed"), FEED_SCHEMA)
+
+
 def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct stored line, with its number of copies."""
     return distinct_lines(raw_lines(spark, tables))

@@ -3,8 +3,9 @@
 Jobs that write (quarantine, stored sales, report tables, stream checkpoints)
 write under the shared folder named by the session's ``spark.checkpoint.dir``,
 so every executor sees the same files and a lost executor can be replaced
-without losing finished work. Each run takes a fresh sub-folder, so reruns
-never mix with earlier output.
+without losing finished work. When that setting is absent, the session's
+warehouse folder (``spark.sql.warehouse.dir``) is used instead, which is
+shared storage on a cluster as well.
 """
 
 from __future__ import annotations
@@ -21,9 +22,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        configured = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "tillroll_work")
     return configured.rstrip("/")
 
 
