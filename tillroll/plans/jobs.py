@@ -18,6 +18,7 @@ from tillroll.plans import pipelines
 from tillroll.plans import tables as T
 from tillroll.plans.workspace import run_dir
 from tillroll.streaming import feed_stream
+from tillroll.sources import csv_exports, workbooks
 from tillroll.sources.order_lines import schema_check as _schema_check
 
 
@@ -366,3 +367,31 @@ def stream_windowed_hourly_revenue(spark: SparkSession, tables: str) -> DataFram
     out = run_dir(spark, "stream_windowed_hourly_revenue")
     feed_stream.windowed_hourly_revenue(_feed_stream(spark, tables), out)
     return spark.read.parquet(posixpath.join(out, "hourly"))
+
+
+# Branch CSV exports.
+
+
+def ingest_csv_exports(spark: SparkSession, tables: str) -> DataFrame:
+    paths = csv_exports.ingest(T.csv_lines(spark, tables), run_dir(spark, "csv_ingest"))
+    return spark.read.parquet(paths["lines"])
+
+
+def csv_export_rejects(spark: SparkSession, tables: str) -> DataFrame:
+    paths = csv_exports.ingest(T.csv_lines(spark, tables), run_dir(spark, "csv_ingest"))
+    return spark.read.parquet(paths["rejects"])
+
+
+def csv_file_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    return csv_exports.file_inventory(csv_exports.classify(T.csv_lines(spark, tables)))
+
+
+# Spreadsheet exports.
+
+
+def ingest_workbooks(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(workbooks.ingest(T.workbook_files(spark, tables), run_dir(spark, "workbooks")))
+
+
+def workbook_inventory(spark: SparkSession, tables: str) -> DataFrame:
+    return workbooks.workbook_inventory(T.workbook_files(spark, tables))

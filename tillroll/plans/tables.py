@@ -19,7 +19,7 @@ from tillroll.operators.cleaning import (
     identified_only,
     merchandise_only,
 )
-from tillroll.schema import FEED_SCHEMA
+from tillroll.schema import CSV_LINE_SCHEMA, FEED_SCHEMA
 from tillroll.sources.order_lines import read_declared, read_order_lines
 
 
@@ -43,6 +43,16 @@ def line_feed(spark: SparkSession, tables: str) -> DataFrame:
     return read_declared(spark, table_path(tables, "line_feed"), FEED_SCHEMA)
 
 
+def csv_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """Physical lines of landed branch CSV exports: file name, line number, text."""
+    return read_declared(spark, table_path(tables, "csv_lines"), CSV_LINE_SCHEMA)
+
+
+def workbook_files(spark: SparkSession, tables: str) -> DataFrame:
+    """Landed spreadsheet files as a binary file listing gives them (path, time, length, content)."""
+    return spark.read.parquet(table_path(tables, "workbook_files"))
+
+
 def deduplicated(spark: SparkSession, tables: str) -> DataFrame:
     """One row per distinct stored line, with its number of copies."""
     return distinct_lines(raw_lines(spark, tables))

@@ -61,3 +61,12 @@ DEFAULT_TIERS: tuple[tuple[str, int | None], ...] = (
     ("at_risk", 180),
     ("dormant", None),
 )
+
+# Landed CSV export text: one row per physical line of a file.
+CSV_LINE_SCHEMA = T.StructType(
+    [
+        T.StructField("file_name", T.StringType()),
+        T.StructField("line_no", T.LongType()),
+        T.StructField("line", T.StringType()),
+    ]
+)
