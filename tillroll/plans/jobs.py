@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 import posixpath
 
-from tillroll.operators import approx, cancellations, cleaning, customers, feed, products, quality, sales
-from tillroll.plans import pipelines
+from tillroll.operators import approx, cancellations, cleaning, clustering, customers, feed, products, quality, sales
+from tillroll.plans import customer_store, pipelines
 from tillroll.plans import tables as T
 from tillroll.plans.workspace import run_dir
 from tillroll.streaming import feed_stream
@@ -395,3 +395,18 @@ def ingest_workbooks(spark: SparkSession, tables: str) -> DataFrame:
 
 def workbook_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return workbooks.workbook_inventory(T.workbook_files(spark, tables))
+
+
+def rfm_kmeans_segments(spark: SparkSession, tables: str) -> DataFrame:
+    metrics = customers.customer_metrics(T.valid_sales(spark, tables))
+    return clustering.kmeans_segments(clustering.rfm_features(metrics), run_dir(spark, "rfm_kmeans"))
+
+
+def upsert_customer_metrics(spark: SparkSession, tables: str) -> DataFrame:
+    """Store customers of the history, then merge the feed's valid sales in twice (the second is a no-op)."""
+    store = run_dir(spark, "customer_store")
+    history = T.valid_sales(spark, tables)
+    customer_store.create(customers.segment_customers(customers.customer_metrics(history)), store)
+    batch = feed.feed_sales(feed.first_deliveries(T.line_feed(spark, tables)))
+    customer_store.apply_batch(spark, store, history, batch)
+    return customer_store.apply_batch(spark, store, history, batch)
