@@ -31,8 +31,9 @@ from tillroll.schema import LINE_FIELDS, MONEY
 _FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
 # A whole line of such fields.
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
-# One field with the comma before it, for splitting.
-_EACH_FIELD = rf'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# One field with the comma before it, for splitting a line with a comma put in front, so that
+# every match is at least one character long and an empty first field is not skipped.
+_EACH_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
 
 _INTEGER = r"^-?[0-9]+$"
 _PRICE = r"^-?[0-9]+(\.[0-9]{1,3})?$"
@@ -47,7 +48,7 @@ HEADER = "header"
 
 def _fields(line: Column) -> Column:
     """The raw fields of a well-formed line, quotes still on."""
-    return F.regexp_extract_all(line, F.lit(_EACH_FIELD), 1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_EACH_FIELD), 1)
 
 
 def _unquote(field: Column) -> Column:
