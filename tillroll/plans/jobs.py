@@ -16,7 +16,7 @@ import posixpath
 from tillroll.operators import approx, cancellations, cleaning, clustering, customers, feed, products, quality, sales
 from tillroll.plans import customer_store, pipelines
 from tillroll.plans import tables as T
-from tillroll.plans.workspace import run_dir
+from tillroll.plans.workspace import materialize, run_dir
 from tillroll.streaming import feed_stream
 from tillroll.sources import csv_exports, workbooks
 from tillroll.sources.order_lines import schema_check as _schema_check
@@ -203,7 +203,7 @@ def product_catalog(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def abc_products(spark: SparkSession, tables: str) -> DataFrame:
-    return products.abc_products(sales.product_sales(T.merchandise(spark, tables)))
+    return products.abc_products(materialize(sales.product_sales(T.merchandise(spark, tables)), "product_sales"))
 
 
 def top_products_by_country(spark: SparkSession, tables: str) -> DataFrame:
@@ -249,7 +249,8 @@ def segment_summary(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.rfm_scores(customers.customer_metrics(T.valid_sales(spark, tables)))
+    metrics = materialize(customers.customer_metrics(T.valid_sales(spark, tables)), "customer_metrics")
+    return customers.rfm_scores(metrics)
 
 
 def monthly_new_customers(spark: SparkSession, tables: str) -> DataFrame:
@@ -265,7 +266,8 @@ def customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_revenue_concentration(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.customer_revenue_concentration(customers.customer_metrics(T.valid_sales(spark, tables)))
+    metrics = materialize(customers.customer_metrics(T.valid_sales(spark, tables)), "customer_metrics")
+    return customers.customer_revenue_concentration(metrics)
 
 
 def top_customers(spark: SparkSession, tables: str) -> DataFrame:
@@ -338,7 +340,7 @@ def stream_clean_feed(spark: SparkSession, tables: str) -> DataFrame:
 def stream_anomalous_lines(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "stream_anomalous_lines")
     feed_stream.anomalous_lines(_feed_stream(spark, tables), out)
-    return spark.read.parquet(posixpath.join(out, "quarantine"))
+    return spark.read.parquet(posixpath.join(out, "quarantine")).drop("batch_id")
 
 
 def stream_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
@@ -360,7 +362,7 @@ def stream_customer_last_purchase(spark: SparkSession, tables: str) -> DataFrame
 def stream_late_lines(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "stream_late_lines")
     feed_stream.late_lines(_feed_stream(spark, tables), out)
-    return spark.read.parquet(posixpath.join(out, "late"))
+    return spark.read.parquet(posixpath.join(out, "late")).drop("batch_id")
 
 
 def stream_windowed_hourly_revenue(spark: SparkSession, tables: str) -> DataFrame:

@@ -13,7 +13,7 @@ from __future__ import annotations
 import posixpath
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,3 +29,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the shared folder."""
     return posixpath.join(shared_dir(spark), "tillroll", job, uuid.uuid4().hex)
+
+
+def materialize(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` once under a fresh run folder and read it back.
+
+    Used where a plan reads the same intermediate result several times (for
+    example a quantile pass followed by the main pass), so the upstream scan
+    and shuffles run once and the lineage after this point is short.
+    """
+    path = posixpath.join(run_dir(df.sparkSession, job), "table")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -4,13 +4,16 @@ The feed lands as Parquet files in a folder; each job reads it with
 ``readStream`` under the declared schema and keeps its results up to date
 batch by batch. All jobs share two rules:
 
-* **each event once, at its earliest arrival.** A stateful operator keyed by
-  ``event_id`` remembers which events it has emitted (one boolean per event in
-  the state store, checkpointed), and within a batch emits the earliest copy.
-  Redeliveries weeks later are still recognised, because the state never
-  expires; that is the price of never counting an event twice.
-* **restart without loss or duplicates.** Every output is either Spark's file
-  sink (exactly-once through its own commit log) or written by
+* **each event once, at its earliest arrival.** A streaming aggregation keyed
+  by ``event_id`` keeps, per event, its earliest copy and the timestamps of the
+  first and the latest micro-batch that delivered it (``current_timestamp()``
+  is the batch's own, fixed time in a stream, and is replayed unchanged after
+  a restart). In update mode each batch sees the events it touched; those
+  whose first and latest batch are this batch are new, and are the only ones
+  passed on. Everything runs in the JVM state store. Redeliveries weeks later
+  are still recognised, because the state never expires; that is the price of
+  never counting an event twice.
+* **restart without loss or duplicates.** Every output is written by
   ``foreachBatch`` into a folder named after the batch id, replaced on replay,
   so a batch re-run after a crash overwrites its own output.
 
@@ -22,14 +25,11 @@ the stored lines of those groups only, found by partition pruning.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillroll.functions.columns import to_decimal_total
 from tillroll.operators.feed import feed_anomalies, feed_sales, late_events
@@ -71,30 +71,32 @@ def read_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_
     return reader.parquet(folder)
 
 
-def _emit_first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Emit the earliest copy of an event the first time the event is seen, nothing afterwards."""
-    if state.exists:
-        for _ in batches:
-            pass
-        return
-    best = None
-    for pdf in batches:
-        candidate = pdf.loc[[pdf["arrived_at"].idxmin()]]
-        if best is None or candidate["arrived_at"].iloc[0] < best["arrived_at"].iloc[0]:
-            best = candidate
-    state.update((True,))
-    if best is not None:
-        yield best
+def first_deliveries(feed: DataFrame) -> DataFrame:
+    """Per event: earliest arrival, the line of that copy, and the first and latest batch times.
+
+    Meant for ``outputMode("update")``; pass each micro-batch through
+    :func:`new_events` to keep the events seen for the first time.
+    """
+    stamped = feed.withColumn("_batch_time", F.current_timestamp())
+    return stamped.groupBy("event_id").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.min_by(F.struct(*LINE_FIELDS), "arrived_at").alias("_line"),
+        F.min("_batch_time").alias("_first_batch"),
+        F.max("_batch_time").alias("_last_batch"),
+    )
 
 
-def first_deliveries(feed: DataFrame) -> DataFrame:
-    """Each event once, at its earliest arrival, as an append-only stream."""
-    return feed.groupBy("event_id").applyInPandasWithState(
-        _emit_first_delivery,
-        outputStructType=FEED_SCHEMA,
-        stateStructType="seen BOOLEAN",
-        outputMode="append",
-        timeoutConf=GroupStateTimeout.NoTimeout,
+def new_events(updates: DataFrame) -> DataFrame:
+    """Events of an update batch that no earlier batch delivered, as flat feed rows."""
+    return updates.filter(F.col("_first_batch") == F.col("_last_batch")).select("event_id", "arrived_at", "_line.*")
+
+
+def _each_new_batch(feed: DataFrame, write) -> object:
+    """A stream writer calling ``write(events, batch_id)`` with the new events of each micro-batch."""
+    return (
+        first_deliveries(feed)
+        .writeStream.outputMode("update")
+        .foreachBatch(lambda updates, batch_id: write(new_events(updates), batch_id))
     )
 
 
@@ -132,8 +134,7 @@ def clean_feed(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
             _batch_folder(posixpath.join(out, "sales"), batch_id)
         )
 
-    writer = first_deliveries(feed).writeStream.foreachBatch(write)
-    return _run(writer, posixpath.join(out, "_checkpoint"), once=once)
+    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
 
 def monthly_revenue(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
@@ -173,8 +174,7 @@ def monthly_revenue(feed: DataFrame, out: str, once: bool = True) -> StreamingQu
             .parquet(monthly_path)
         )
 
-    writer = first_deliveries(feed).writeStream.foreachBatch(write)
-    return _run(writer, posixpath.join(out, "_checkpoint"), once=once)
+    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
 
 def _customer_bucket() -> F.Column:
@@ -226,20 +226,27 @@ def customer_last_purchase(feed: DataFrame, out: str, once: bool = True) -> Stre
             .parquet(customers_path)
         )
 
-    writer = first_deliveries(feed).writeStream.foreachBatch(write)
-    return _run(writer, posixpath.join(out, "_checkpoint"), once=once)
+    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
 
 def late_lines(feed: DataFrame, out: str, lateness_hours: int = 24, once: bool = True) -> StreamingQuery:
     """Append events landing more than ``lateness_hours`` after their invoice time to ``out/late``."""
-    writer = late_events(first_deliveries(feed), lateness_hours).writeStream.format("parquet")
-    return _run(writer, posixpath.join(out, "_checkpoint"), posixpath.join(out, "late"), once=once)
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        late = late_events(events, lateness_hours)
+        late.write.mode("overwrite").parquet(_batch_folder(posixpath.join(out, "late"), batch_id))
+
+    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
 
 def anomalous_lines(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
     """Append rule-breaking events, each once with its reasons, to ``out/quarantine``."""
-    writer = feed_anomalies(first_deliveries(feed)).writeStream.format("parquet")
-    return _run(writer, posixpath.join(out, "_checkpoint"), posixpath.join(out, "quarantine"), once=once)
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        bad = feed_anomalies(events)
+        bad.write.mode("overwrite").parquet(_batch_folder(posixpath.join(out, "quarantine"), batch_id))
+
+    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
 
 def windowed_hourly_revenue(feed: DataFrame, out: str, lateness_hours: int = 2, once: bool = True) -> StreamingQuery:
