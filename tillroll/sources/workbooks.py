@@ -257,14 +257,25 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame(rows, columns=columns)
 
 
+def _spread(files: DataFrame) -> DataFrame:
+    """Spread whole files over as many tasks as the cluster has cores.
+
+    Decoding costs CPU, not bytes, so files are hashed by path into a fixed
+    number of partitions (which adaptive execution keeps, instead of merging
+    small partitions by size); each file stays whole inside one task.
+    """
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    return files.select("path", "content").repartition(cores, "path")
+
+
 def workbook_lines(files: DataFrame) -> DataFrame:
     """One order line per non-empty data row of every data sheet, keyed by path, sheet and row number."""
-    return files.select("path", "content").mapInPandas(_decode_lines, LINES_SCHEMA)
+    return _spread(files).mapInPandas(_decode_lines, LINES_SCHEMA)
 
 
 def workbook_inventory(files: DataFrame) -> DataFrame:
     """One row per sheet of every readable workbook; one row with no sheet for an unreadable file."""
-    return files.select("path", "content").mapInPandas(_inventory, INVENTORY_SCHEMA)
+    return _spread(files).mapInPandas(_inventory, INVENTORY_SCHEMA)
 
 
 def ingest(files: DataFrame, out: str) -> str:
