@@ -146,3 +146,19 @@ def test_rfm_scores_match_brute_force(spark):
         want = (score(rec, c, larger=True), score(freq, c), score(mon, c))
         assert got[c][:3] == want
         assert got[c][3] == "".join(map(str, want))
+
+
+def test_fields_ignore_session_time_zone(spark):
+    # 02:30 on this day does not exist in New York; zone-less times must not shift.
+    rows = [("1", "X", "THING", 1, dt.datetime(2023, 3, 12, 2, 30), D("1.000"), None, "US")]
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        row = cleaning.clean(spark.createDataFrame(rows, LINE_SCHEMA)).first()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert (row["invoice_ts"], row["year_month"], row["weekday"], row["hour"]) == (
+        dt.datetime(2023, 3, 12, 2, 30),
+        "2023-03",
+        7,
+        2,
+    )

@@ -79,7 +79,8 @@ def revenue_of(q: str | Column = "quantity", p: str | Column = "unit_price") ->
 
 
 def year_month_of(ts: str | Column = "invoice_ts") -> Column:
-    return F.date_format(_col(ts), "yyyy-MM")
+    """'yyyy-MM' of a zone-less time, taken from its calendar date so no session time zone applies."""
+    return F.date_format(F.to_date(_col(ts)), "yyyy-MM")
 
 
 def weekday_of(ts: str | Column = "invoice_ts") -> Column:
