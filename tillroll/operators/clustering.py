@@ -29,16 +29,18 @@ def rfm_features(metrics: DataFrame) -> DataFrame:
         F.log1p(F.col("n_orders").cast("double")).alias("_f"),
         F.log1p(F.col("revenue").cast("double")).alias("_m"),
     )
-    stats = logged.agg(
-        *[F.avg(c).alias(f"{c}_mean") for c in ("_r", "_f", "_m")],
-        *[F.stddev_pop(c).alias(f"{c}_sd") for c in ("_r", "_f", "_m")],
-    )
+    stats = logged.select(
+        F.struct(
+            *[F.avg(c).alias(f"{c}_mean") for c in ("_r", "_f", "_m")],
+            *[F.stddev_pop(c).alias(f"{c}_sd") for c in ("_r", "_f", "_m")],
+        )
+    ).scalar()
 
     def scaled(c: str) -> Column:
-        sd = F.col(f"{c}_sd")
-        return F.when(sd > 0, (F.col(c) - F.col(f"{c}_mean")) / sd).otherwise(F.lit(0.0))
+        sd = stats[f"{c}_sd"]
+        return F.when(sd > 0, (F.col(c) - stats[f"{c}_mean"]) / sd).otherwise(F.lit(0.0))
 
-    return logged.crossJoin(F.broadcast(stats)).select(
+    return logged.select(
         "customer_id", *[scaled(c).alias(name) for c, name in zip(("_r", "_f", "_m"), FEATURES)]
     )
 

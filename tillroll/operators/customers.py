@@ -34,9 +34,9 @@ def customer_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     dated = sales.withColumn("_sale_date", F.to_date("invoice_ts"))
     if as_of is not None:
         dated = dated.filter(F.col("_sale_date") <= F.to_date(F.lit(as_of)))
-        reference = dated.sparkSession.range(1).select(F.to_date(F.lit(as_of)).alias("_as_of"))
+        reference = F.to_date(F.lit(as_of))
     else:
-        reference = dated.agg(F.max("_sale_date").alias("_as_of"))
+        reference = dated.select(F.max("_sale_date")).scalar()
     per_order = (
         dated.filter(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "invoice")
@@ -47,10 +47,10 @@ def customer_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
         F.count(F.lit(1)).alias("n_orders"),
         to_decimal_total(F.sum("revenue")).alias("revenue"),
     )
-    return per_customer.crossJoin(F.broadcast(reference)).select(
+    return per_customer.select(
         "customer_id",
         "last_purchase_date",
-        F.datediff("_as_of", "last_purchase_date").alias("recency_days"),
+        F.datediff(reference, F.col("last_purchase_date")).alias("recency_days"),
         "n_orders",
         "revenue",
     )
@@ -98,12 +98,12 @@ def rfm_scores(metrics: DataFrame) -> DataFrame:
         .transform(lambda d: with_count_below(d, "n_orders", "_b_f"))
         .transform(lambda d: with_count_below(d, "_neg_recency", "_b_r"))
     )
-    total = metrics.agg(F.count(F.lit(1)).alias("_n"))
+    n = metrics.select(F.count(F.lit(1))).scalar()
 
     def score(b: str) -> F.Column:
-        return (F.lit(1) + F.floor(F.lit(5) * F.col(b) / F.col("_n"))).cast("int")
+        return (F.lit(1) + F.floor(F.lit(5) * F.col(b) / n)).cast("int")
 
-    return ranked.crossJoin(F.broadcast(total)).select(
+    return ranked.select(
         "customer_id",
         "recency_days",
         "n_orders",
@@ -196,18 +196,17 @@ def customer_revenue_concentration(metrics: DataFrame) -> DataFrame:
     running = with_running_sum(
         metrics.select("customer_id", "revenue"), "revenue", order, F.col("revenue"), descending=True
     )
-    totals = metrics.agg(F.count(F.lit(1)).alias("_n"), F.sum("revenue").alias("_t"))
-    marked = running.crossJoin(F.broadcast(totals))
-    agg = marked.agg(
-        F.sum(F.when(F.col("running_rows") <= F.ceil(F.col("_n") * 0.01), F.col("revenue"))).alias("_top1"),
-        F.sum(F.when(F.col("running_rows") <= F.ceil(F.col("_n") * 0.1), F.col("revenue"))).alias("_top10"),
-        F.min(F.when(F.col("running_sum") >= F.col("_t") * 0.5, F.col("running_rows"))).alias("_half"),
-        F.min(F.when(F.col("running_sum") >= F.col("_t") * 0.8, F.col("running_rows"))).alias("_p80"),
-    )
-    out = totals.crossJoin(agg)
-    t = F.col("_t").cast("double")
-    return out.select(
-        F.col("_n").alias("n_customers"),
+    totals = metrics.select(F.struct(F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("t"))).scalar()
+    n, total = totals["n"], totals["t"]
+    agg = running.agg(
+        F.sum(F.when(F.col("running_rows") <= F.ceil(n * 0.01), F.col("revenue"))).alias("_top1"),
+        F.sum(F.when(F.col("running_rows") <= F.ceil(n * 0.1), F.col("revenue"))).alias("_top10"),
+        F.min(F.when(F.col("running_sum") >= total * 0.5, F.col("running_rows"))).alias("_half"),
+        F.min(F.when(F.col("running_sum") >= total * 0.8, F.col("running_rows"))).alias("_p80"),
+    )
+    t = total.cast("double")
+    return agg.select(
+        n.alias("n_customers"),
         F.when(t != 0, F.coalesce(F.col("_top1"), F.lit(0)).cast("double") / t).alias("top_1pct_share"),
         F.when(t != 0, F.coalesce(F.col("_top10"), F.lit(0)).cast("double") / t).alias("top_10pct_share"),
         F.coalesce(F.col("_half"), F.lit(0)).cast("bigint").alias("n_for_half"),

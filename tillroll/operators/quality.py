@@ -46,9 +46,9 @@ def missing_values(raw: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("_n"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in LINE_FIELDS],
     )
-    long = _unpivot(counts.drop("_n"), list(LINE_FIELDS), "column_name", "n_missing")
-    total = counts.select("_n")
-    return long.crossJoin(F.broadcast(total)).select(
+    pairs = ", ".join(f"'{n}', `{n}`" for n in LINE_FIELDS)
+    long = counts.selectExpr(f"stack({len(LINE_FIELDS)}, {pairs}) as (column_name, n_missing)", "_n")
+    return long.select(
         "column_name",
         F.col("n_missing").cast("bigint").alias("n_missing"),
         F.when(F.col("_n") > 0, F.col("n_missing") / F.col("_n")).alias("missing_share"),

@@ -104,18 +104,17 @@ def product_sales(merchandise: DataFrame) -> DataFrame:
     )
 
 
-def with_revenue_share(summary: DataFrame, total: DataFrame | None = None) -> DataFrame:
+def with_revenue_share(summary: DataFrame) -> DataFrame:
     """Add ``revenue_share``: each row's revenue over the sum of all rows, as a double.
 
-    The total is a one-row aggregate cross-joined back, a broadcast of one row,
-    rather than an unpartitioned window that would pull every group into one task.
+    The total is a scalar subquery, computed once by its own aggregation and
+    used as a constant, rather than an unpartitioned window that would pull
+    every group into one task.
     """
-    if total is None:
-        total = summary.agg(F.sum("revenue").alias("_total"))
-    return summary.crossJoin(F.broadcast(total)).withColumn(
-        "revenue_share",
-        F.when(F.col("_total") != 0, F.col("revenue").cast("double") / F.col("_total").cast("double")),
-    ).drop("_total")
+    total = summary.select(F.sum("revenue")).scalar()
+    return summary.withColumn(
+        "revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
+    )
 
 
 def country_revenue_share(sales: DataFrame) -> DataFrame:
@@ -133,6 +132,7 @@ def month_completeness(
 
     A month is partial when it is not wholly inside [start, end] (by default the
     first and last sale dates of the data) or is listed in ``known_partial``.
+    The data's bounds are scalar subqueries over the per-month rows.
     """
     dated = sales.select("year_month", F.to_date("invoice_ts").alias("sale_date"))
     per_month = dated.groupBy("year_month").agg(
@@ -140,19 +140,14 @@ def month_completeness(
         F.max("sale_date").alias("last_date"),
         F.count_distinct("sale_date").alias("n_trading_days"),
     )
-    bounds = per_month.agg(F.min("first_date").alias("_start"), F.max("last_date").alias("_end"))
-    if start is not None:
-        bounds = bounds.withColumn("_start", F.to_date(F.lit(start)))
-    if end is not None:
-        bounds = bounds.withColumn("_end", F.to_date(F.lit(end)))
+    first = F.to_date(F.lit(start)) if start is not None else per_month.select(F.min("first_date")).scalar()
+    last = F.to_date(F.lit(end)) if end is not None else per_month.select(F.max("last_date")).scalar()
     month_first = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
-    partial = (month_first < F.col("_start")) | (F.last_day(month_first) > F.col("_end"))
+    partial = (month_first < first) | (F.last_day(month_first) > last)
     if known_partial:
         partial = partial | F.col("year_month").isin(list(known_partial))
-    return (
-        per_month.crossJoin(F.broadcast(bounds))
-        .withColumn("is_partial", F.coalesce(partial, F.lit(False)))
-        .select("year_month", "first_date", "last_date", "n_trading_days", "is_partial")
+    return per_month.withColumn("is_partial", F.coalesce(partial, F.lit(False))).select(
+        "year_month", "first_date", "last_date", "n_trading_days", "is_partial"
     )
 
 

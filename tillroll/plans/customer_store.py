@@ -68,9 +68,10 @@ def merge(stored: DataFrame, stored_sales: DataFrame, batch: DataFrame) -> DataF
     ``stored_sales`` are the valid sales behind ``stored``; only their
     (customer, invoice) pairs are read, to avoid counting an order twice.
     """
-    as_of_stored = stored.agg(F.max(F.date_add("last_purchase_date", F.col("recency_days"))).alias("_d"))
-    as_of_batch = batch.agg(F.max(F.to_date("invoice_ts")).alias("_d"))
-    as_of = as_of_stored.unionByName(as_of_batch).agg(F.max("_d").alias("_as_of"))
+    as_of = F.greatest(
+        stored.select(F.max(F.date_add("last_purchase_date", F.col("recency_days")))).scalar(),
+        batch.select(F.max(F.to_date("invoice_ts"))).scalar(),
+    )
 
     identified = batch.filter(F.col("customer_id").isNotNull())
     per_order = identified.groupBy("customer_id", "invoice").agg(
@@ -85,12 +86,12 @@ def merge(stored: DataFrame, stored_sales: DataFrame, batch: DataFrame) -> DataF
         F.count_if(F.col("_known").isNull()).alias("_new_orders"),
         F.sum("_revenue").alias("_revenue"),
     )
-    joined = stored.join(delta, "customer_id", "full_outer").crossJoin(F.broadcast(as_of))
+    joined = stored.join(delta, "customer_id", "full_outer")
     last = F.greatest("last_purchase_date", "_last")
     merged = joined.select(
         "customer_id",
         last.alias("last_purchase_date"),
-        F.datediff("_as_of", last).alias("recency_days"),
+        F.datediff(as_of, last).alias("recency_days"),
         (F.coalesce("n_orders", F.lit(0)) + F.coalesce("_new_orders", F.lit(0))).cast("bigint").alias("n_orders"),
         to_decimal_total(F.coalesce("revenue", F.lit(0)) + F.coalesce("_revenue", F.lit(0))).alias("revenue"),
     )
