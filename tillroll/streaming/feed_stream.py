@@ -60,7 +60,7 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 # Number of hash buckets the per-customer tables are partitioned into.
-CUSTOMER_BUCKETS = 64
+CUSTOMER_BUCKETS = 256
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -184,32 +184,40 @@ def _customer_bucket() -> F.Column:
 def customer_last_purchase(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
     """Keep ``out/customers`` (one row per identified customer) current as batches arrive.
 
-    Customers are spread over hash buckets. A batch stores its identified valid
-    lines by bucket, then recomputes and replaces only the buckets it touched,
-    so a customer's figures never depend on arrival order and an invoice split
-    across batches is still one order.
+    Customers are spread over hash buckets. A batch stores, per bucket, one row
+    per (customer, invoice) it delivered -- lines, revenue, first and last time
+    -- then recomputes and replaces only the buckets it touched from those
+    order rows, so a customer's figures never depend on arrival order and an
+    invoice split across batches is still one order. Order rows are a fraction
+    of the lines, which keeps the recomputation small.
     """
-    lines_root = posixpath.join(out, "lines")
+    orders_root = posixpath.join(out, "orders")
     customers_path = posixpath.join(out, "customers")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        sales = (
+        orders = (
             feed_sales(batch)
             .filter(F.col("customer_id").isNotNull())
-            .select("customer_id", "invoice", "invoice_ts", "revenue", _customer_bucket().alias("bucket"))
+            .groupBy(_customer_bucket().alias("bucket"), "customer_id", "invoice")
+            .agg(
+                F.min("invoice_ts").alias("first_ts"),
+                F.max("invoice_ts").alias("last_ts"),
+                F.count(F.lit(1)).alias("n_lines"),
+                F.sum("revenue").alias("revenue"),
+            )
         )
-        staged = _stage(sales, out, batch_id)
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(lines_root, batch_id))
+        staged = _stage(orders, out, batch_id)
+        staged.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(orders_root, batch_id))
         # At most CUSTOMER_BUCKETS values.
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         if not touched:
             return
-        lines = spark.read.parquet(lines_root).filter(F.col("bucket").isin(touched))
-        per_order = lines.groupBy("bucket", "customer_id", "invoice").agg(
-            F.min("invoice_ts").alias("first_ts"),
-            F.max("invoice_ts").alias("last_ts"),
-            F.count(F.lit(1)).alias("n_lines"),
+        stored = spark.read.parquet(orders_root).filter(F.col("bucket").isin(touched))
+        per_order = stored.groupBy("bucket", "customer_id", "invoice").agg(
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n_lines").alias("n_lines"),
             F.sum("revenue").alias("revenue"),
         )
         customers = per_order.groupBy("bucket", "customer_id").agg(
