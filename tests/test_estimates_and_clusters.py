@@ -63,3 +63,10 @@ def test_kmeans_is_a_fixed_point(spark, data_dir, scratch):
     dist = ((x[:, None, :] - centres[None]) ** 2).sum(axis=-1)
     assert (dist[np.arange(len(labels)), labels] - dist.min(axis=1)).max() <= 1e-6
     assert np.allclose(x.mean(axis=0), 0, atol=1e-9)
+
+
+def test_co_purchased_pairs_with_sliced_orders(spark, data_dir):
+    merch = tables.merchandise(spark, os.path.join(data_dir, "sf0.01"))
+    whole = {tuple(r[:3]) for r in products.co_purchased_pairs(merch, 3).collect()}
+    sliced = {tuple(r[:3]) for r in products.co_purchased_pairs(merch, 3, slice_size=2).collect()}
+    assert sliced == whole and whole
