@@ -110,6 +110,26 @@ def _run(writer, checkpoint: str, path: str | None = None, once: bool = True) ->
     return query
 
 
+def _write_by(df: DataFrame, root: str, key: str, batch_id: int) -> None:
+    """Write one batch under ``root/<key>=<value>/batch_id=<batch_id>``, replacing only those folders.
+
+    A replayed batch rewrites exactly the folders it wrote before; readers of
+    one key value list only that value's folder.
+    """
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(key, "batch_id")
+        .parquet(root)
+    )
+
+
+def _read_keys(spark: SparkSession, root: str, key: str, values: list) -> DataFrame:
+    """The stored rows of the given key values only, listing just their folders."""
+    return spark.read.option("basePath", root).parquet(*[posixpath.join(root, f"{key}={v}") for v in values])
+
+
 def _batch_folder(root: str, batch_id: int) -> str:
     return posixpath.join(root, f"batch_id={batch_id}")
 
@@ -130,9 +150,7 @@ def clean_feed(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
         bad.write.mode("overwrite").parquet(_batch_folder(posixpath.join(out, "quarantine"), batch_id))
         good = events.filter(F.size("reasons") == 0).drop("reasons")
         sales = with_sale_fields(good, keep=("event_id", "arrived_at"))
-        sales.write.mode("overwrite").partitionBy("year_month").parquet(
-            _batch_folder(posixpath.join(out, "sales"), batch_id)
-        )
+        _write_by(sales, posixpath.join(out, "sales"), "year_month", batch_id)
 
     return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
 
@@ -152,12 +170,12 @@ def monthly_revenue(feed: DataFrame, out: str, once: bool = True) -> StreamingQu
         spark = batch.sparkSession
         sales = feed_sales(batch).select("year_month", "invoice", "customer_id", "revenue")
         staged = _stage(sales, out, batch_id)
-        staged.write.mode("overwrite").partitionBy("year_month").parquet(_batch_folder(lines_root, batch_id))
+        _write_by(staged, lines_root, "year_month", batch_id)
         # Months in one batch are a short, calendar-bounded list.
         touched = [r[0] for r in staged.select("year_month").distinct().collect()]
         if not touched:
             return
-        lines = spark.read.parquet(lines_root).filter(F.col("year_month").isin(touched))
+        lines = _read_keys(spark, lines_root, "year_month", touched)
         per_order = lines.groupBy("year_month", "invoice", "customer_id").agg(
             F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")
         )
@@ -208,12 +226,12 @@ def customer_last_purchase(feed: DataFrame, out: str, once: bool = True) -> Stre
             )
         )
         staged = _stage(orders, out, batch_id)
-        staged.write.mode("overwrite").partitionBy("bucket").parquet(_batch_folder(orders_root, batch_id))
+        _write_by(staged, orders_root, "bucket", batch_id)
         # At most CUSTOMER_BUCKETS values.
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         if not touched:
             return
-        stored = spark.read.parquet(orders_root).filter(F.col("bucket").isin(touched))
+        stored = _read_keys(spark, orders_root, "bucket", touched)
         per_order = stored.groupBy("bucket", "customer_id", "invoice").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
