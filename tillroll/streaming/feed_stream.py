@@ -60,7 +60,7 @@ MONTHLY_SCHEMA = T.StructType(
 )
 
 # Number of hash buckets the per-customer tables are partitioned into.
-CUSTOMER_BUCKETS = 256
+CUSTOMER_BUCKETS = 64
 
 
 def read_feed(spark: SparkSession, folder: str, pattern: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -226,7 +226,8 @@ def customer_last_purchase(feed: DataFrame, out: str, once: bool = True) -> Stre
             )
         )
         staged = _stage(orders, out, batch_id)
-        _write_by(staged, orders_root, "bucket", batch_id)
+        # One task per bucket writes it, so a batch adds one file per bucket, not one per task and bucket.
+        _write_by(staged.repartition("bucket"), orders_root, "bucket", batch_id)
         # At most CUSTOMER_BUCKETS values.
         touched = [r[0] for r in staged.select("bucket").distinct().collect()]
         if not touched:
@@ -246,7 +247,8 @@ def customer_last_purchase(feed: DataFrame, out: str, once: bool = True) -> Stre
             to_decimal_total(F.sum("revenue")).alias("revenue"),
         )
         (
-            customers.write.mode("overwrite")
+            customers.repartition("bucket")
+            .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("bucket")
             .parquet(customers_path)
