@@ -19,7 +19,8 @@ from tillroll.plans.workspace import materialize
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    return docs.join(rejected.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id isn't rejected. Rejected ids grow with the corpus, so they aren't broadcast."""
+    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -37,7 +38,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
     """Keep one row of each text: the one with the largest id."""
     groups = exact_dedup.duplicate_groups(docs)
     copies = groups.filter(~F.col("doc_id").eqNullSafe(F.col("keep_id")))
-    copies = copies.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_text")).distinct()
+    copies = copies.select(F.col("doc_id").alias("copy_id"), F.col("text_sha256").alias("copy_text")).distinct().hint("merge")
     text = F.sha2(F.coalesce("text", F.lit("")), 256)
     rows = docs.select(F.struct("*").alias("doc"), "doc_id", text.alias("text_sha256"))
     left = rows.join(copies, F.col("doc_id").eqNullSafe(F.col("copy_id")) & (F.col("text_sha256") == F.col("copy_text")), "left_anti")

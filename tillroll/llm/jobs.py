@@ -21,9 +21,13 @@ def documents(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def trusted_documents(docs: DataFrame, tables: str) -> DataFrame:
-    """The documents of ``docs`` that reviewers marked as good."""
+    """The documents of ``docs`` that reviewers marked as good.
+
+    Labels grow with the corpus, so they are never sent whole to every task, however few there are.
+    """
     labels = docs.sparkSession.read.parquet(table_path(tables, "labels"))
-    return docs.select("doc_id", "text").join(labels.filter("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    good = labels.filter("quality = 1").select("doc_id").hint("merge")
+    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
 
 
 def quality_rules_report(spark: SparkSession, tables: str) -> DataFrame:
