@@ -7,18 +7,17 @@ Wording that the raw corpus has and trusted text lacks pulls the score down, and
 documents under a fixed threshold are rejected, always the same ones.
 
 Everything runs on built-in functions: arrays per row for the statistics, one
-aggregation per corpus for the counts. Only the bucket weights, whose number is
-a parameter, pass through the driver.
+aggregation per corpus for the counts. Only the buckets' ratios, whose number is a
+parameter, are sent to every task.
 """
 
 from __future__ import annotations
 
-import json
-import math
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.plans.workspace import materialize
+
 BUCKETS = 1 << 16
 # Mean log ratio below which a text is rejected, in nats per n-gram. Ordinary text lies near 0.
 MIN_RATIO = -0.1
@@ -60,24 +59,23 @@ def ngram_counts(docs: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     return grams.groupBy("bucket").agg(F.count("*").alias("n"))
 
 
-def log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> list[float]:
-    """``ln(trusted / raw)`` per bucket.
+def log_ratios(trusted: DataFrame, raw: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """``bucket, ratio``: ``ln(trusted / raw)`` for every bucket with an n-gram, at most ``buckets`` rows.
 
     Each bucket's trusted count is compared with the count it would have if trusted text were a
     fair share of the raw corpus, after adding ``PRIOR`` to both: an n-gram needs evidence in the
     corpus, not just in the document at hand, to weigh for or against it. Without any trusted
     n-gram every ratio is 0.
     """
-    counts = ngram_counts(trusted, buckets).withColumn("side", F.lit(0)).unionByName(
-        ngram_counts(raw, buckets).withColumn("side", F.lit(1))
+    none = F.lit(0).cast("long")
+    good = ngram_counts(trusted, buckets).select("bucket", F.col("n").alias("good"), none.alias("seen"))
+    seen = ngram_counts(raw, buckets).select("bucket", none.alias("good"), F.col("n").alias("seen"))
+    counts = good.unionByName(seen).groupBy("bucket").agg(F.sum("good").alias("good"), F.sum("seen").alias("seen"))
+    every = Window.partitionBy(F.lit(0))
+    share = F.sum("good").over(every) / F.greatest(F.sum("seen").over(every), F.lit(1))
+    return counts.withColumn("share", share).select(
+        "bucket", F.when(F.col("share") > 0, F.ln((F.col("good") + PRIOR) / (F.col("seen") * F.col("share") + PRIOR))).otherwise(0.0).alias("ratio")
     )
-    found = [[0] * buckets, [0] * buckets]
-    for row in counts.collect():
-        found[row.side][row.bucket] = row.n
-    share = sum(found[0]) / max(1, sum(found[1]))
-    if not share:
-        return [0.0] * buckets
-    return [math.log((good + PRIOR) / (seen * share + PRIOR)) for good, seen in zip(*found)]
 
 
 def _repeated_words(docs: DataFrame) -> DataFrame:
@@ -112,7 +110,10 @@ def assess(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO, bu
     Columns: ``doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, base_failed,
     kept, log_ratio`` (null without words).
     """
-    weights = F.from_json(F.lit(json.dumps(log_ratios(trusted, docs, buckets))), "array<double>")
+    # One row per bucket: small enough for every task, whatever the corpus.
+    ratios = materialize(log_ratios(trusted, docs, buckets), "ngram_ratios")
+    of_word = F.broadcast(ratios.select(F.col("bucket").alias("word"), F.col("ratio").alias("word_ratio")))
+    of_pair = F.broadcast(ratios.select(F.col("bucket").alias("both"), F.col("ratio").alias("pair_ratio")))
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{BLANKS}]"))
     facts = {
         "n_words": F.size("w"),
@@ -126,11 +127,15 @@ def assess(docs: DataFrame, trusted: DataFrame, min_ratio: float = MIN_RATIO, bu
     )
     # Repeated rows fall in one group here; the mean is theirs too, and each gets its row back.
     keys = ["doc_id", "text_hash", *facts]
-    ratio = sum((F.get(weights, bucket) for bucket in _buckets_of(buckets)), F.lit(0.0)) / 2
+    word, both = _buckets_of(buckets)
+    ratio = F.when(F.col("pair.w").isNotNull(), (F.coalesce("word_ratio", F.lit(0.0)) + F.coalesce("pair_ratio", F.lit(0.0))) / 2)
     measured = (
         rows.select(*keys, _word_pairs())
+        .withColumns({"word": word, "both": both})
+        .join(of_word, "word", "left")
+        .join(of_pair, "both", "left")
         .groupBy(*keys)
-        .agg(F.avg(F.when(F.col("pair.w").isNotNull(), ratio)).alias("log_ratio"), F.count("*").alias("pairs"))
+        .agg(F.avg(ratio).alias("log_ratio"), F.count("*").alias("pairs"))
         .withColumn("copy", F.explode(F.expr("sequence(1, pairs div greatest(n_words, 1))")))
     )
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
