@@ -9,7 +9,6 @@ Decoding joins the vocabulary strings of the ids.
 from __future__ import annotations
 
 import json
-import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
@@ -19,11 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tillroll.llm.token_cache import WordEncoder, read_tokenizer, text_slices
-
-# How the vocabulary cuts lower-case ASCII text into words: contractions, letters, single digits, the rest.
-ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-
+from tillroll.llm.token_cache import TextEncoder, read_tokenizer, text_slices
 
 def merge(symbols: list[int], merges: dict[tuple[int, int], tuple[int, int]]) -> list[int]:
     """Apply ``merges`` (pair of ids: rank and merged id) to ``symbols``, lowest rank first, leftmost first."""
@@ -49,48 +44,28 @@ class Vocabulary:
     """The merges and strings of a tokenizer definition whose words end in a suffix."""
 
     def __init__(self, definition: str):
-        from tokenizers import Tokenizer
-
-        model = json.loads(definition)["model"]
-        tokenizer = Tokenizer.from_str(definition)
-        self._normalize, self._cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
+        content = json.loads(definition)
+        model = content["model"]
         self._ids, self._end = model["vocab"], model["end_of_word_suffix"]
         self._merges = {
             (self._ids[a], self._ids[b]): (rank, self._ids[a + b]) for rank, (a, b) in enumerate(model["merges"])
         }
-        self._special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
-        self._split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
-        strings = {i: s for s, i in tokenizer.get_vocab(with_added_tokens=True).items()}
+        strings = {i: s for s, i in self._ids.items()} | {token["id"]: token["content"] for token in content["added_tokens"]}
         self.strings = pa.array([strings.get(i, "") for i in range(max(strings) + 1)])
-        self._word = lru_cache(maxsize=300_000)(self._encode_word)
-
-    def _encode_word(self, word: str) -> list[int]:
-        symbols = [*word[:-1], word[-1] + self._end]
-        return merge([self._ids[symbol] for symbol in symbols if symbol in self._ids], self._merges)
-
-    def encode(self, chunks: Iterable[str]) -> Iterator[list[int]]:
-        """The ids of each stretch of text between white space.
-
-        Unicode normalisation and the cutting of text outside plain ASCII are the library's;
-        special tokens are found before them, in the text as it stands.
-        """
-        for chunk in chunks:
-            if chunk.isascii() and chunk.isprintable() and "<|" not in chunk:
-                yield [i for word in ASCII_WORDS.findall(chunk.lower()) for i in self._word(word)]
-                continue
-            ids = []
-            for part in self._split.split(chunk):
-                if part in self._special:
-                    ids.append(self._special[part])
-                elif part:
-                    ids += [i for word, _ in self._cut(self._normalize(part)) for i in self._word(word)]
-            yield ids
+
+    def encode(self, words: Iterable[str]) -> Iterator[list[int]]:
+        """The ids of each word; characters the vocabulary lacks are left out."""
+        for word in words:
+            symbols = [*word[:-1], word[-1] + self._end]
+            yield merge([self._ids[symbol] for symbol in symbols if symbol in self._ids], self._merges)
 
 
 @lru_cache(maxsize=1)
-def _vocabulary(definition: str) -> tuple[Vocabulary, WordEncoder]:
+def _vocabulary(definition: str) -> tuple[Vocabulary, TextEncoder]:
+    from tillroll.llm.word_cutter import by_words
+
     vocabulary = Vocabulary(definition)
-    return vocabulary, WordEncoder(vocabulary.encode, words=300_000)
+    return vocabulary, TextEncoder(by_words(definition, vocabulary.encode))
 
 
 def encode(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ class Table:
     @classmethod
     def of(cls, ids: np.ndarray) -> Table:
         """Scale the counts of ``ids`` to the table's total; every id that occurs keeps a share."""
-        symbols, counts = np.unique(ids, return_counts=True)
+        counts = np.bincount(ids)
+        symbols = np.flatnonzero(counts)
+        counts = counts[symbols]
         if len(symbols) > 1 << SCALE:
             raise ValueError(f"{len(symbols)} distinct ids do not fit a table of {1 << SCALE} shares")
         if not len(symbols):
@@ -45,6 +47,8 @@ class Table:
     def __post_init__(self) -> None:
         self.share = self.counts.astype(np.uint64)
         self.first = np.cumsum(self.share) - self.share
+        self.place = np.zeros(int(self.ids[-1]) + 1 if len(self.ids) else 0, np.int32)
+        self.place[self.ids] = np.arange(len(self.ids))
 
     def to_bytes(self) -> bytes:
         return zlib.compress(np.concatenate([np.diff(self.ids, prepend=np.uint32(0)), self.counts]).astype("<u4").tobytes())
@@ -58,7 +62,7 @@ class Table:
 def encode_block(ids: np.ndarray, table: Table) -> bytes:
     """Code ``ids``, all of which the table must hold."""
     lanes = max(1, min(LANES, len(ids) // 64))
-    at = np.searchsorted(table.ids, ids)
+    at = table.place[ids]
     share, first = table.share[at], table.first[at]
     # A state this large would overflow: its low word is written out before the symbol goes in.
     full = share << np.uint64(63 - SCALE)

@@ -8,9 +8,8 @@ a batch are split and numbered by Arrow; only those not met before are encoded.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,57 +34,63 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iter
             row = stop
 
 
-class WordEncoder:
-    """Token ids of texts by way of a cache of words.
+class RecentIds:
+    """Token ids of strings, as bytes, for those met lately.
 
-    ``encode`` takes a list of words and yields the ids of each. The cache starts anew when it
-    holds more than ``words`` words, which bounds a worker's memory and changes no result.
+    ``encode`` takes a list of strings and yields the ids of each. When ``limit`` strings are held,
+    those not asked for since the last time are forgotten, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], words: int = 600_000):
-        self._encode, self._limit = encode, words
-        self._clear()
-
-    def _clear(self) -> None:
-        self._slot: dict[str, int] = {}
-        self._ids, self._ends = np.zeros(0, np.uint32), np.zeros(1, np.int64)
-
-    def _slots(self, words: list[str]) -> np.ndarray:
-        if len(self._slot) > self._limit:
-            self._clear()
-        new = [word for word in words if word not in self._slot]
-        if new:
-            found = list(self._encode(new))
-            self._slot.update(zip(new, range(len(self._slot), len(self._slot) + len(new))))
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter(chain.from_iterable(found), np.uint32, int(lengths.sum()))
-            self._ends = np.concatenate([self._ends, self._ends[-1] + np.cumsum(lengths)])
-            self._ids = np.concatenate([self._ids, ids])
-        return np.fromiter(map(self._slot.__getitem__, words), np.int64, len(words))
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 250_000):
+        self._encode, self._limit = encode, limit
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def __call__(self, strings: list[str]) -> list[bytes]:
+        """The ids of ``strings``, which are distinct."""
+        if len(self._new) > self._limit:
+            self._new, self._old = {}, self._new
+        new, old = self._new, self._old
+        missing = []
+        for string in strings:
+            if string not in new:
+                if (ids := old.get(string)) is None:
+                    missing.append(string)
+                else:
+                    new[string] = ids
+        new.update(zip(missing, self._encode(missing)))
+        return [new[string] for string in strings]
+
+
+class TextEncoder:
+    """Token ids of whole texts from those of their stretches without white space."""
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
+        self._ids = RecentIds(encode)
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start and end (one number more than texts), and all ids. Null is empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        slots = self._slots(words.dictionary.to_pylist())[words.indices.to_numpy()]
-        starts = self._ends[slots]
-        lengths = self._ends[slots + 1] - starts
+        found = self._ids(words.dictionary.to_pylist())
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        chosen = words.indices.to_numpy()
+        lengths = sizes[chosen]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = self._ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
+        places = np.repeat((np.cumsum(sizes) - sizes)[chosen] - ends[:-1], lengths)
+        places += np.arange(ends[-1])
         bounds = split.offsets.to_numpy()
-        return ends[bounds - bounds[0]], ids
+        return ends[bounds - bounds[0]], ids[places]
 
 
 @lru_cache(maxsize=1)
-def library_encoder(definition: str) -> WordEncoder:
+def library_encoder(definition: str) -> TextEncoder:
     """A worker's encoder that asks the tokenizers library, without special tokens around a text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
+    from tillroll.llm.word_cutter import by_words, library_words
 
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return WordEncoder(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    return TextEncoder(by_words(definition, library_words(definition)))
 
 
 def with_end(bounds: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,7 +22,7 @@ from tillroll.llm import rans
 from tillroll.llm.token_cache import library_encoder, read_tokenizer, text_slices, with_end
 
 # Tokens after which a section, or a block in it, is closed; the document at hand is always finished.
-SECTION, BLOCK = 4 << 20, 1 << 20
+SECTION, BLOCK = 2 << 20, 1 << 20
 
 
 def _section(part: int, number: int, before: int, doc_ids: list[pa.Array], lengths: list[np.ndarray], ids: list[np.ndarray]):
