@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 import tempfile
 
@@ -22,10 +19,9 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "8g")
+        .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
         .getOrCreate()
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
     session.stop()
 
@@ -45,55 +41,3 @@ def write_table(spark, folder: str, name: str, rows: list[tuple], schema) -> str
     path = os.path.join(folder, f"{name}.parquet")
     spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
     return path
-
-
-def _norm(v):
-    if v is None:
-        return None
-    if isinstance(v, float) and math.isnan(v):
-        return None
-    if isinstance(v, decimal.Decimal):
-        return float(v)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(_norm(x) for x in v.tolist())
-    if isinstance(v, dt.datetime):
-        return v.replace(tzinfo=None)
-    if isinstance(v, bool):
-        return v
-    if isinstance(v, int):
-        return float(v)
-    return v
-
-
-def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
-
-
-def assert_rows_equal(got, want, rel: float = 1e-9) -> None:
-    """The two row collections hold the same rows in any order; floats agree to ``rel``."""
-    g = sorted((tuple(_norm(x) for x in r) for r in got), key=_key)
-    w = sorted((tuple(_norm(x) for x in r) for r in want), key=_key)
-    assert len(g) == len(w), f"row counts differ: {len(g)} vs {len(w)}"
-    for a, b in zip(g, w):
-        assert len(a) == len(b), f"{a} vs {b}"
-        for x, y in zip(a, b):
-            if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel, abs_tol=1e-9), f"{a} vs {b}"
-            else:
-                assert x == y, f"{a} vs {b}"
-
-
-def duck_rows(tables: str, sql: str):
-    """Run ``sql`` in DuckDB over the Parquet tables of the folder ``tables``."""
-    import duckdb
-
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
-    for name in ("order_lines", "fee_codes", "line_feed", "csv_lines", "workbook_files"):
-        path = os.path.join(tables, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    cur = con.execute(sql)
-    return [d[0] for d in cur.description], cur.fetchall()

@@ -6,7 +6,7 @@ import datetime as dt
 import re
 from decimal import Decimal
 
-from conftest import assert_rows_equal
+from table_rows import assert_rows_equal
 from tillroll.schema import CSV_LINE_SCHEMA, LINE_FIELDS
 from tillroll.sources import csv_exports
 

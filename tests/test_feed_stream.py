@@ -14,7 +14,7 @@ from decimal import Decimal as D
 
 import pyarrow.parquet as pq
 
-from conftest import assert_rows_equal
+from table_rows import assert_rows_equal
 from tillroll.operators import feed
 from tillroll.schema import FEED_SCHEMA
 from tillroll.streaming import feed_stream

@@ -9,7 +9,7 @@ import os
 
 import pytest
 
-from conftest import assert_rows_equal, duck_rows
+from table_rows import assert_rows_equal, duck_rows
 from tillroll.plans import jobs
 from tillroll.plans import reference_sql as sql
 

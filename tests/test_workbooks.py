@@ -7,7 +7,7 @@ import io
 import zipfile
 from decimal import Decimal
 
-from conftest import assert_rows_equal
+from table_rows import assert_rows_equal
 from tillroll.sources import workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'

@@ -59,12 +59,19 @@ def _nearest(centers: list[list[float]]) -> Column:
     return best_index
 
 
-def _means(assigned: DataFrame, k: int, previous: list[list[float]]) -> list[list[float]]:
+def _means(assigned: DataFrame, centers: list[list[float]]) -> list[list[float]]:
+    """The mean of each cluster; an empty one moves to the customers farthest from their own centre."""
     rows = {r["cluster"]: [r[f] for f in FEATURES] for r in assigned.groupBy("cluster").agg(*[F.avg(f).alias(f) for f in FEATURES]).collect()}
-    return [rows.get(i, previous[i]) for i in range(k)]
+    empty = [i for i in range(len(centers)) if i not in rows]
+    if empty:
+        own = F.element_at(F.array(*[F.array(*map(F.lit, c)) for c in centers]), F.col("cluster") + 1)
+        far = sum((F.col(f) - own[i]) ** 2 for i, f in enumerate(FEATURES))
+        spots = assigned.select(*FEATURES, far.alias("far")).filter("far > 0").distinct().orderBy(F.desc("far"), *FEATURES).limit(len(empty))
+        rows.update(zip(empty, ([r[f] for f in FEATURES] for r in spots.collect())))
+    return [rows.get(i, center) for i, center in enumerate(centers)]
 
 
-def kmeans_segments(features: DataFrame, work_dir: str, k: int = 4, seed: int = 7, max_polish: int = 50) -> DataFrame:
+def kmeans_segments(features: DataFrame, work_dir: str, k: int = 4, seed: int = 7) -> DataFrame:
     """Cluster 0..k-1 for every customer, at a fixed point of Lloyd's algorithm.
 
     ``features`` is written once under ``work_dir`` so that every iteration
@@ -78,8 +85,8 @@ def kmeans_segments(features: DataFrame, work_dir: str, k: int = 4, seed: int =
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_v").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]
     assigned = stored.withColumn("cluster", _nearest(centers))
-    for _ in range(max_polish):
-        updated = _means(assigned, k, centers)
+    while True:
+        updated = _means(assigned, centers)
         if all(abs(a - b) <= 1e-12 for u, c in zip(updated, centers) for a, b in zip(u, c)):
             break
         centers = updated

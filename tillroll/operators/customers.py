@@ -201,8 +201,8 @@ def customer_revenue_concentration(metrics: DataFrame) -> DataFrame:
     agg = running.agg(
         F.sum(F.when(F.col("running_rows") <= F.ceil(n * 0.01), F.col("revenue"))).alias("_top1"),
         F.sum(F.when(F.col("running_rows") <= F.ceil(n * 0.1), F.col("revenue"))).alias("_top10"),
-        F.min(F.when(F.col("running_sum") >= total * 0.5, F.col("running_rows"))).alias("_half"),
-        F.min(F.when(F.col("running_sum") >= total * 0.8, F.col("running_rows"))).alias("_p80"),
+        F.min(F.when(F.col("running_sum") * 2 >= total, F.col("running_rows"))).alias("_half"),
+        F.min(F.when(F.col("running_sum") * 5 >= total * 4, F.col("running_rows"))).alias("_p80"),
     )
     t = total.cast("double")
     return agg.select(

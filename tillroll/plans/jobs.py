@@ -324,7 +324,11 @@ def feed_redelivery_report(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, tables: str) -> DataFrame:
-    return feed_stream.read_feed(spark, tables.rstrip("/"), pattern="line_feed.parquet")
+    """The feed, stored as one file or as a folder of files; a stream's source must be a folder."""
+    path = T.table_path(tables, "line_feed")
+    if all(posixpath.basename(file) == posixpath.basename(path) for file in spark.read.parquet(path).inputFiles()):
+        return feed_stream.read_feed(spark, posixpath.dirname(path), pattern=posixpath.basename(path))
+    return feed_stream.read_feed(spark, path)
 
 
 def stream_clean_feed(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,14 +15,14 @@ once per job: its result is written once and both outputs are read from it.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import year_month_of
 from tillroll.operators import customers, quality, sales
 from tillroll.operators.cleaning import drop_exact_duplicates, merchandise_only, with_reasons, with_sale_fields
 from tillroll.plans import tables
@@ -51,20 +51,9 @@ def read_sales(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(SALES_SCHEMA).parquet(path).select(*SALES_COLUMNS)
 
 
-def write_sales(valid: DataFrame, path: str, months: str = "all") -> None:
-    """Store valid sales partitioned by month.
-
-    ``months="all"`` replaces the whole table; ``months="touched"`` replaces only
-    the months present in ``valid`` and leaves every other month's files alone.
-    """
-    mode = "static" if months == "all" else "dynamic"
-    (
-        valid.select(*SALES_COLUMNS)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", mode)
-        .partitionBy("year_month")
-        .parquet(path)
-    )
+def write_sales(valid: DataFrame, path: str) -> None:
+    """Store valid sales partitioned by month, replacing the whole table."""
+    valid.select(*SALES_COLUMNS).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("year_month").parquet(path)
 
 
 # Check.
@@ -133,14 +122,21 @@ def anomalous_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_month(raw: DataFrame, sales_path: str, month: str) -> None:
     """Rebuild one month of stored sales from the whole raw history.
 
-    Repeats are judged over the whole history, but a month is a function of
-    ``invoice_ts``, one of the grouping columns, so filtering the month before
-    deduplicating gives the same lines and lets the filter reach the scan. Only
-    the folder of ``month`` is replaced; a rerun writes the same files again.
+    Repeats are judged over the whole history, but a month is a range of
+    ``invoice_ts``, one of the grouping columns, so taking that range before
+    deduplicating gives the same lines and lets the scan skip the rest. Only the
+    folder of ``month`` is replaced, also when no sales are left for it.
     """
-    month_raw = raw.filter(year_month_of() == F.lit(month))
-    valid = with_reasons(drop_exact_duplicates(month_raw)).filter(F.size("reasons") == 0).drop("reasons")
-    write_sales(with_sale_fields(valid), sales_path, months="touched")
+    valid = with_reasons(drop_exact_duplicates(raw.filter(in_month(month)))).filter(F.size("reasons") == 0).drop("reasons")
+    stored = with_sale_fields(valid).select(*SALES_COLUMNS).drop("year_month")
+    stored.write.mode("overwrite").parquet(posixpath.join(sales_path, f"year_month={month}"))
+
+
+def in_month(month: str) -> Column:
+    """True for invoice times in ``month`` (``yyyy-MM``), as a range that a scan can use."""
+    year, number = map(int, month.split("-"))
+    first, after = dt.datetime(year, number, 1), dt.datetime(year + number // 12, number % 12 + 1, 1)
+    return (F.col("invoice_ts") >= F.lit(str(first)).cast("timestamp_ntz")) & (F.col("invoice_ts") < F.lit(str(after)).cast("timestamp_ntz"))
 
 
 def refresh_month_partition(spark: SparkSession, tables_dir: str, month: str = "2023-11") -> DataFrame:

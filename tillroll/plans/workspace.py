@@ -3,9 +3,7 @@
 Jobs that write (quarantine, stored sales, report tables, stream checkpoints)
 write under the shared folder named by the session's ``spark.checkpoint.dir``,
 so every executor sees the same files and a lost executor can be replaced
-without losing finished work. When that setting is absent, the session's
-warehouse folder (``spark.sql.warehouse.dir``) is used instead, which is
-shared storage on a cluster as well.
+without losing finished work. A session without that setting is an error.
 """
 
 from __future__ import annotations
@@ -22,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        configured = posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "tillroll_work")
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return configured.rstrip("/")
 
 

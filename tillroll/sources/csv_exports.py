@@ -28,16 +28,17 @@ from tillroll.functions.columns import strip
 from tillroll.schema import LINE_FIELDS, MONEY
 
 # A CSV field: double-quoted (doubled quotes inside), or plain without quotes or commas.
-_FIELD = r'(?:"(?:[^"]|"")*"|[^,"]*)'
+# Possessive repeats take long text in one step instead of one stack frame per character.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line of such fields.
 _LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
 # One field with the comma before it, for splitting a line with a comma put in front, so that
 # every match is at least one character long and an empty first field is not skipped.
-_EACH_FIELD = r',("(?:[^"]|"")*"|[^,"]*)'
+_EACH_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 _INTEGER = r"^-?[0-9]+$"
 _PRICE = r"^-?[0-9]+(\.[0-9]{1,3})?$"
-_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIME = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])$"
 
 PARSED = "parsed"
 MISSING_COLUMN = "missing_column"
@@ -70,7 +71,7 @@ def headers(lines: DataFrame) -> DataFrame:
         F.transform(_fields(F.col("line")), lambda f: _normalise_name(_unquote(f))).alias("header"),
     )
     lacking = F.array_compact(
-        F.array(*[F.when(~F.array_contains("header", name), F.lit(name)) for name in LINE_FIELDS])
+        F.array(*[F.when(~F.coalesce(F.array_contains("header", name), F.lit(False)), F.lit(name)) for name in LINE_FIELDS])
     )
     return head.select(
         "file_name",
@@ -99,7 +100,7 @@ def classify(lines: DataFrame) -> DataFrame:
     well_formed = F.col("line").rlike(_LINE) & (F.size(fields) == F.size("header"))
     status = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
-        .when(F.trim(F.col("line")) == "", F.lit(BLANK))
+        .when(strip(F.col("line")) == "", F.lit(BLANK))
         .when(F.col("missing").isNotNull() | F.col("header").isNull(), F.lit(MISSING_COLUMN))
         .when(~well_formed, F.lit(MALFORMED))
         .otherwise(F.lit(PARSED))

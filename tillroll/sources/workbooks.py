@@ -20,6 +20,7 @@ import io
 import posixpath
 import re
 import zipfile
+import zlib
 from collections.abc import Iterator
 from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 from xml.etree import ElementTree
@@ -100,14 +101,15 @@ def _sheets(book: zipfile.ZipFile) -> tuple[list[tuple[str, str]], str | None]:
 
 def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tuple[int, dict[str, object]]]:
     """(row number, {column letters: value}) for each row of a sheet; values are str, float or bool."""
+    row_no = 0
     with book.open(part) as stream:
         for _, node in ElementTree.iterparse(stream):
             if node.tag != f"{_MAIN}row":
                 continue
             cells: dict[str, object] = {}
-            for c in node.iter(f"{_MAIN}c"):
+            for place, c in enumerate(node.iter(f"{_MAIN}c")):
                 kind = c.get("t", "n")
-                column = _COLUMN.match(c.get("r", "")).group(0) if c.get("r") else str(len(cells))
+                column = _COLUMN.match(c.get("r", "")).group(0) if c.get("r") else str(place)
                 v = c.find(f"{_MAIN}v")
                 if kind == "inlineStr":
                     value: object = _text(c)
@@ -125,7 +127,8 @@ def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tupl
                 if value == "":
                     continue
                 cells[column] = (kind, value)
-            yield int(node.get("r")), cells
+            row_no = int(node.get("r") or row_no + 1)
+            yield row_no, cells
             node.clear()
 
 
@@ -193,6 +196,10 @@ _CONVERT = {
 }
 
 
+# What reading a damaged or foreign file can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, KeyError, ElementTree.ParseError, ValueError, IndexError)
+
+
 def decode(content: bytes) -> Iterator[tuple[str, bool, int, list[tuple]]]:
     """(sheet, is data sheet, rows after the first, decoded lines) per sheet; raises on unreadable files."""
     book = zipfile.ZipFile(io.BytesIO(content))
@@ -218,10 +225,7 @@ def decode(content: bytes) -> Iterator[tuple[str, bool, int, list[tuple]]]:
                     field = header.get(column)
                     if field is not None:
                         values[field] = _CONVERT[field](kind, value)
-                if any(v is not None for v in values.values()):
-                    lines.append((row_no, *values.values()))
-                else:
-                    n_rows -= 1
+                lines.append((row_no, *values.values()))
         yield name, header is not None, n_rows, lines
 
 
@@ -234,12 +238,12 @@ def _decode_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 for sheet, is_data, _, lines in decode(bytes(content)):
                     if is_data:
                         out.extend((path, sheet, *line) for line in lines)
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, IndexError):
+            except UNREADABLE:
                 out = []
             if out:
                 frame = pd.DataFrame(out, columns=columns)
                 frame["quantity"] = frame["quantity"].astype("Int32")
-                frame["invoice_ts"] = pd.to_datetime(frame["invoice_ts"])
+                frame["invoice_ts"] = frame["invoice_ts"].astype("datetime64[us]")
                 yield frame
 
 
@@ -250,7 +254,7 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 found = [(path, sheet, is_data, n_rows) for sheet, is_data, n_rows, _ in decode(bytes(content))]
-            except (zipfile.BadZipFile, KeyError, ElementTree.ParseError, ValueError, IndexError):
+            except UNREADABLE:
                 found = [(path, None, False, 0)]
             rows.extend(found or [(path, None, False, 0)])
         if rows:

@@ -284,12 +284,13 @@ def windowed_hourly_revenue(feed: DataFrame, out: str, lateness_hours: int = 2,
     is emitted when the watermark passes its end, and lines arriving after that
     are left out of it by design. Redeliveries are dropped while their hour is
     open (copies share the invoice time), which bounds the state by the
-    lateness window instead of the whole history.
+    lateness window instead of the whole history. Shop times carry no zone; they
+    are counted as if in UTC, both ways, so no session time zone moves an hour.
     """
     bound = f"{lateness_hours} hours"
     deduplicated = (
         feed.filter(F.col("invoice_ts").isNotNull())
-        .withColumn("invoice_ts", F.col("invoice_ts").cast("timestamp"))
+        .withColumn("invoice_ts", F.timestamp_seconds(F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', invoice_ts)")))
         .withWatermark("invoice_ts", bound)
         .dropDuplicatesWithinWatermark(["event_id"])
     )
@@ -300,8 +301,8 @@ def windowed_hourly_revenue(feed: DataFrame, out: str, lateness_hours: int = 2,
         to_decimal_total(F.sum(F.col("quantity") * F.col("unit_price"))).alias("revenue"),
     )
     result = hourly.select(
-        F.col("hour.start").cast("timestamp_ntz").alias("hour_start"),
-        F.col("hour.end").cast("timestamp_ntz").alias("hour_end"),
+        F.expr("timestampadd(SECOND, unix_seconds(hour.start), TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("hour_start"),
+        F.expr("timestampadd(SECOND, unix_seconds(hour.end), TIMESTAMP_NTZ '1970-01-01 00:00:00')").alias("hour_end"),
         "n_lines",
         "units",
         "revenue",
