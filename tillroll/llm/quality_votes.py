@@ -73,10 +73,13 @@ class Voters:
         return scores
 
 
-def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0, rounds: int = 4) -> Voters:
+def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0, rounds: int = 4, block: int = 256) -> Voters:
     """Find the main directions of the labelled texts by repeated projection, and place the texts in them."""
-    bounds, buckets = _buckets(texts)
     size, count = 1 << BITS, len(labels)
+    # Intermediate arrays are many times the size of the texts, so a few texts are looked at together.
+    parts = [_buckets(texts.slice(at, block)) for at in range(0, count, block)]
+    bounds = np.cumsum(np.concatenate([[0], *(np.diff(part[0]) for part in parts)])).astype(np.int64)
+    buckets = np.concatenate([np.zeros(0, np.int64), *(part[1] for part in parts)])
     pairs, times = np.unique(np.repeat(np.arange(count), np.diff(bounds)) * size + buckets, return_counts=True)
     text, bucket = pairs >> BITS, pairs & (size - 1)
     rarity = np.log((1 + count) / (1 + np.bincount(bucket, minlength=size))).astype(np.float32)
@@ -94,7 +97,8 @@ def fit(texts: pa.Array, labels: np.ndarray, seed: int = 0, rounds: int = 4) ->
         strength, turn = np.linalg.eigh(np.cov(times_matrix(text, bucket, count, basis).T, bias=True) if count > 1 else np.eye(basis.shape[1]))
         basis = basis @ turn[:, np.argsort(-strength)]
     projection = (rarity[:, None] * basis[:, :DIRECTIONS]).astype(np.float32)
-    return Voters(projection, _sums(bounds, projection[buckets]), labels.astype(np.float64))
+    vectors = [np.zeros((0, DIRECTIONS), np.float32), *(_sums(own, projection[found]) for own, found in parts)]
+    return Voters(projection, np.concatenate(vectors), labels.astype(np.float64))
 
 
 def score(docs: DataFrame, labels: DataFrame, sample: tuple[int, int] = SAMPLE) -> DataFrame:

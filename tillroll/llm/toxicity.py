@@ -24,6 +24,7 @@ from tillroll.llm.labelled_sample import held_out, labelled_sample
 from tillroll.llm.token_cache import text_slices
 
 BITS, WIDTH, FILTERS, SPANS = 19, 8, 4, (1, 2, 3)
+BLOCK = 256  # texts of the sample looked at together, as intermediate arrays are many times their size
 SAMPLE = (6000, 2500)  # most documents to learn from: not toxic, toxic
 
 # Frequent words by which a text's language is told.
@@ -46,6 +47,16 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, padded
 
 
+def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """As :func:`_features`, found block by block."""
+    sizes, rows = [[0]], [np.zeros((0, 3), np.int32)]
+    for at in range(0, len(texts), BLOCK):
+        bounds, found = _features(texts.slice(at, BLOCK))
+        sizes.append(np.diff(bounds))
+        rows.append(found.astype(np.int32))
+    return np.cumsum(np.concatenate(sizes)).astype(np.int64), np.concatenate(rows)
+
+
 def _languages(bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """The language with most common words in each text, from 1; 0 if it has none."""
     table = np.zeros(1 << BITS, np.int8)
@@ -152,7 +163,7 @@ def _learn(net: Network, bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray
 def train(texts: pa.Array, toxic: np.ndarray, steps: int = 800, rate: float = 0.5, batch: int = 64, seed: int = 0) -> Network:
     """Fit a network to labelled texts in about ``steps`` steps; with only one label present, every text scores as that one."""
     random = np.random.default_rng(seed)
-    bounds, rows = _features(texts)
+    bounds, rows = _sample_features(texts)
     usable = np.flatnonzero(np.diff(bounds) > max(SPANS) - 1)
     random.shuffle(usable)
     apart, used = usable[: len(usable) // 5], usable[len(usable) // 5 :]
@@ -171,7 +182,11 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 800, rate: float = 0.
         random.shuffle(used)
         for at in range(0, len(used), batch):
             _learn(net, bounds, rows, toxic, used[at : at + batch], rate / (1 + 5 * turn / passes))
-    logits, languages = net.logits(bounds, rows), _languages(bounds, rows)
+    logits, languages = np.zeros(len(toxic)), np.zeros(len(toxic), np.int64)
+    for at in range(0, len(toxic), BLOCK):
+        own = bounds[at : at + BLOCK + 1]
+        part = own - own[0], rows[own[0] : own[-1]]
+        logits[at : at + BLOCK], languages[at : at + BLOCK] = net.logits(*part), _languages(*part)
     net.thresholds[:] = _threshold(logits[apart], toxic[apart], 0.0)
     for language in range(1, len(net.thresholds)):
         own = apart[languages[apart] == language]
