@@ -15,6 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+PART = 20_000  # strings encoded in one call
+
 
 def read_tokenizer(path: str | None, name: str = "word_bpe_49k.json") -> str:
     """The definition of a tokenizer: the file at ``path``, or ``name`` in the folder ``TOKENIZER_DIR`` names."""
@@ -41,7 +43,7 @@ class RecentIds:
     those not asked for since the last time are forgotten, which bounds memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 250_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 150_000):
         self._encode, self._limit = encode, limit
         self._new: dict[str, bytes] = {}
         self._old: dict[str, bytes] = {}
@@ -72,9 +74,13 @@ class TextEncoder:
         """Where each text's ids start and end (one number more than texts), and all ids. Null is empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        found = self._ids(words.dictionary.to_pylist())
-        ids = np.frombuffer(b"".join(found), "<u4")
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        parts, sizes = [], np.zeros(len(words.dictionary), np.int64)
+        # A long text can hold millions of distinct stretches; Python objects exist for a part of them at a time.
+        for at in range(0, len(sizes), PART):
+            found = self._ids(words.dictionary.slice(at, PART).to_pylist())
+            sizes[at : at + PART] = np.fromiter(map(len, found), np.int64, len(found)) // 4
+            parts.append(b"".join(found))
+        ids = np.frombuffer(b"".join(parts), "<u4")
         chosen = words.indices.to_numpy()
         lengths = sizes[chosen]
         ends = np.concatenate([[0], np.cumsum(lengths)])
