@@ -7,10 +7,24 @@ document (or piece, or conversation), with digests in place of long texts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, chat, exact_dedup, packing, quality_rules, quality_votes, sharding, simhash, token_files, toxicity
+from tillroll.llm import (
+    bpe,
+    chat,
+    exact_dedup,
+    fill_in_middle,
+    filter_audit,
+    mixing,
+    packing,
+    quality_rules,
+    quality_votes,
+    sharding,
+    simhash,
+    token_files,
+    toxicity,
+)
 from tillroll.plans.tables import table_path
 from tillroll.plans.workspace import run_dir
 
@@ -100,3 +114,31 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
         F.sha2(learned, 256).alias("loss_sha256"),
         F.aggregate("w.chars", F.lit(0).cast("long"), lambda a, b: a + b).alias("formatted_chars"),
     )
+
+
+def source_mixture(spark: SparkSession, tables: str) -> DataFrame:
+    """The documents mixed so that sources, in order of their names, weigh 5, 2, 1, 5, 2, 1 and so on."""
+    docs = documents(spark, tables)
+    # One row per source, not per document, is put in order here.
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", F.array(F.lit(1), F.lit(5), F.lit(2))[place % 3].alias("weight"))
+    return mixing.mix(docs, weights).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def middles_to_fill(spark: SparkSession, tables: str) -> DataFrame:
+    """Digests of the documents rearranged for filling in the middle, and of what they restore to."""
+    restored = fill_in_middle.restore(F.col("text"), F.col("form"))
+    return fill_in_middle.transform(documents(spark, tables)).select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(restored, 256).alias("restored_sha256"),
+    )
+
+
+def filter_orders(spark: SparkSession, tables: str) -> DataFrame:
+    labels = spark.read.parquet(table_path(tables, "labels"))
+    return filter_audit.audit_orders(filter_audit.failure_cells(documents(spark, tables), labels))
