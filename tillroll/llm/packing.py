@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.token_cache import library_encoder, read_tokenizer, text_slices, with_end
+from tillroll.llm.token_cache import id_bytes, library_encoder, read_tokenizer, text_slices, with_end
 
 
 def piece_lengths(tokens: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
@@ -46,16 +46,15 @@ def pack(docs: DataFrame, longest: int = 2048, end_id: int = 1, tokenizer: str |
             tokens = np.diff(bounds)
             lengths, owner = piece_lengths(tokens, longest)
             starts = np.cumsum(lengths) - lengths
-            data = memoryview(ids.astype("<u4").tobytes())
             order = np.argsort(-lengths, kind="stable")
-            pieces = [data[4 * at : 4 * (at + n)] for at, n in zip(starts[order].tolist(), lengths[order].tolist())]
+            pieces = id_bytes(ids, np.cumsum(lengths)).take(pa.array(order))
             owner, starts = owner[order], starts[order]
             yield pa.record_batch(
                 [
                     rows["doc_id"].take(pa.array(owner)),
                     pa.array(starts - bounds[owner]),
                     pa.array(lengths[order]),
-                    pa.array(pieces, pa.binary()),
+                    pieces,
                     pa.array(tokens[owner]),
                 ],
                 names=["doc_id", "start", "length", "ids", "doc_tokens"],

@@ -1,8 +1,8 @@
-"""Encode texts to token ids inside Python tasks, each distinct word once.
+"""Encode texts to token ids inside Python tasks, each distinct stretch of text once.
 
 No tokenizer used here lets a token span ASCII white space, so a text's ids are
-those of the stretches between white space, one after another. The stretches of
-a batch are split and numbered by Arrow; only those not met before are encoded.
+those of the stretches between white space, one after another. Arrow splits and
+numbers the stretches of a batch; only those not met lately are encoded.
 """
 
 from __future__ import annotations
@@ -15,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PART = 20_000  # strings encoded in one call
+PART = 10_000  # strings encoded in one call
+IDS = pa.large_list(pa.uint32())
 
 
 def read_tokenizer(path: str | None, name: str = "word_bpe_49k.json") -> str:
@@ -36,69 +37,119 @@ def text_slices(batches: Iterable[pa.RecordBatch], limit: int = 4 << 20) -> Iter
             row = stop
 
 
-class RecentIds:
-    """Token ids of strings, as bytes, for those met lately.
-
-    ``encode`` takes a list of strings and yields the ids of each. When ``limit`` strings are held,
-    those not asked for since the last time are forgotten, which bounds memory and changes no result.
-    """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]], limit: int = 150_000):
-        self._encode, self._limit = encode, limit
-        self._new: dict[str, bytes] = {}
-        self._old: dict[str, bytes] = {}
-
-    def __call__(self, strings: list[str]) -> list[bytes]:
-        """The ids of ``strings``, which are distinct."""
-        if len(self._new) > self._limit:
-            self._new, self._old = {}, self._new
-        new, old = self._new, self._old
-        missing = []
-        for string in strings:
-            if string not in new:
-                if (ids := old.get(string)) is None:
-                    missing.append(string)
-                else:
-                    new[string] = ids
-        new.update(zip(missing, self._encode(missing)))
-        return [new[string] for string in strings]
+def id_lists(ids: np.ndarray, lengths: np.ndarray) -> pa.LargeListArray:
+    """Cut ``ids`` into lists of ``lengths``."""
+    return pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int64()), pa.array(ids, pa.uint32()))
 
 
 class TextEncoder:
-    """Token ids of whole texts from those of their stretches without white space."""
+    """Token ids of whole texts from those of their stretches without white space.
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]):
-        self._ids = RecentIds(encode)
+    ``encode`` takes an array of distinct strings and returns a list of ids for each. Strings are
+    remembered in Arrow arrays; beyond ``limit`` bytes, those not asked for since the last time are
+    forgotten, which bounds memory and changes no result.
+    """
+
+    def __init__(self, encode: Callable[[pa.Array], pa.LargeListArray], limit: int = 32 << 20):
+        self._encode, self._limit = encode, limit
+        self._forget()
+
+    def _forget(self) -> None:
+        self._strings, self._ids, self._used = pa.array([], pa.string()), pa.array([], IDS), np.zeros(0, bool)
+
+    def _lookup(self, strings: pa.Array) -> pa.LargeListArray:
+        at = pc.index_in(strings, value_set=self._strings)
+        unknown = pc.is_null(at)
+        missing = strings.filter(unknown)
+        place = pc.fill_null(at, 0).to_numpy().astype(np.int64)
+        place[unknown.to_numpy(zero_copy_only=False)] = len(self._strings) + np.arange(len(missing))
+        found = [self._encode(missing.slice(start, PART)) for start in range(0, len(missing), PART)]
+        self._strings, self._ids = pa.concat_arrays([self._strings, missing]), pa.concat_arrays([self._ids, *found])
+        self._used = np.concatenate([self._used, np.zeros(len(missing), bool)])
+        self._used[place] = True
+        ids = self._ids.take(pa.array(place))
+        if self._strings.nbytes + self._ids.nbytes > self._limit:
+            used = pa.array(self._used)
+            self._strings, self._ids = self._strings.filter(used), self._ids.filter(used)
+            self._used = np.zeros(len(self._strings), bool)
+            if self._strings.nbytes + self._ids.nbytes > self._limit // 2:
+                self._forget()
+        return ids
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Where each text's ids start and end (one number more than texts), and all ids. Null is empty."""
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
         words = split.flatten().dictionary_encode()
-        parts, sizes = [], np.zeros(len(words.dictionary), np.int64)
-        # A long text can hold millions of distinct stretches; Python objects exist for a part of them at a time.
-        for at in range(0, len(sizes), PART):
-            found = self._ids(words.dictionary.slice(at, PART).to_pylist())
-            sizes[at : at + PART] = np.fromiter(map(len, found), np.int64, len(found)) // 4
-            parts.append(b"".join(found))
-        ids = np.frombuffer(b"".join(parts), "<u4")
-        chosen = words.indices.to_numpy()
-        lengths = sizes[chosen]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        places = np.repeat((np.cumsum(sizes) - sizes)[chosen] - ends[:-1], lengths)
-        places += np.arange(ends[-1])
+        # The pieces around white space at a text's edges are empty strings, which have no ids.
+        ids = self._lookup(words.dictionary).take(words.indices)
+        starts = ids.offsets.to_numpy()
         bounds = split.offsets.to_numpy()
-        return ends[bounds - bounds[0]], ids[places]
+        found = starts[bounds - bounds[0]] - starts[0], ids.flatten().to_numpy()
+        # Workers outlive their tasks; what this text needed goes back to the machine.
+        del split, words
+        pa.default_memory_pool().release_unused()
+        return found
+
+
+# Strings of these signs keep their letters apart from case, whatever the normalisation.
+PLAIN = r"^[!-~¡-¬®-ÿŒœ]+$"
+# Contractions, letters, single digits, the rest: the 49k word vocabulary's own pattern.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+
+
+def library_strings(definition: str) -> Callable[[pa.Array], pa.LargeListArray]:
+    """The tokenizers library's ids of strings without white space.
+
+    Plain strings go through it as one text, which is faster than a call's overhead for each. Every
+    word's last id, and no other, carries the suffix; the word pattern tells how many words, and so
+    which ids, belong to each string.
+    """
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    suffix = tokenizer.model.end_of_word_suffix
+    last = np.zeros(tokenizer.get_vocab_size(with_added_tokens=True), bool)
+    last[[i for string, i in tokenizer.get_vocab(with_added_tokens=False).items() if string.endswith(suffix)]] = True
+
+    def each(strings: pa.Array) -> pa.LargeListArray:
+        found = [e.ids for e in tokenizer.encode_batch_fast(strings.to_pylist(), add_special_tokens=False)]
+        return pa.array(found, IDS)
+
+    def joined(strings: pa.Array) -> pa.LargeListArray:
+        words = pc.count_substring_regex(pc.utf8_lower(strings), WORDS).to_numpy()
+        ids = np.array(tokenizer.encode_batch_fast([" ".join(strings.to_pylist())], add_special_tokens=False)[0].ids, np.uint32)
+        word_ends = np.flatnonzero(last[ids]) + 1
+        if len(word_ends) != words.sum():
+            return each(strings)
+        return id_lists(ids, np.diff(word_ends[np.cumsum(words) - 1], prepend=0))
+
+    def encode(strings: pa.Array) -> pa.LargeListArray:
+        plain = pc.and_not(pc.match_substring_regex(strings, PLAIN), pc.match_substring(strings, "<|"))
+        if not plain.true_count:
+            return each(strings)
+        parts = [joined(strings.filter(plain)), each(strings.filter(pc.invert(plain)))]
+        chosen = plain.to_numpy(zero_copy_only=False)
+        place = np.where(chosen, np.cumsum(chosen) - 1, len(parts[0]) + np.cumsum(~chosen) - 1)
+        return pa.concat_arrays(parts).take(pa.array(place))
+
+    return encode
 
 
 @lru_cache(maxsize=1)
 def library_encoder(definition: str) -> TextEncoder:
     """A worker's encoder that asks the tokenizers library, without special tokens around a text."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tillroll.llm.word_cutter import by_words, library_words
-
-    return TextEncoder(by_words(definition, library_words(definition)))
+    return TextEncoder(library_strings(definition))
 
 
 def with_end(bounds: np.ndarray, ids: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The same texts with ``end_id`` after each."""
     return bounds + np.arange(len(bounds)), np.insert(ids, bounds[1:], end_id)
+
+
+def id_bytes(ids: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The stretches of ``ids`` up to each of ``ends``, as little-endian unsigned 32-bit integers."""
+    offsets = np.concatenate([[0], 4 * ends]).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(ids.astype("<u4"))])

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import rans
-from tillroll.llm.token_cache import library_encoder, read_tokenizer, text_slices, with_end
+from tillroll.llm.token_cache import id_bytes, library_encoder, read_tokenizer, text_slices, with_end
 
 # Tokens after which a section, or a block in it, is closed; the document at hand is always finished.
 SECTION, BLOCK = 2 << 20, 1 << 20
@@ -89,10 +89,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
     32-bit integers. Sections decode in parallel; a damaged one is an error.
     """
     stored = spark.read.parquet(path)
-    # One row per writing task is put in order here, not one per document.
+    # One row of 16 bytes per writing task, not per document, is put in order here and sent to every task:
+    # as many as the writing job had partitions. The sections themselves stay where they are.
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = F.sum("n").over(Window.orderBy("part")) - F.col("n")
-    sections = stored.join(parts.select("part", before.alias("parts_before")), "part").select(
+    sections = stored.join(F.broadcast(parts.select("part", before.alias("parts_before"))), "part").select(
         (F.col("parts_before") + F.col("tokens_before")).alias("start"), "doc_ids", "lengths", "shares", "blocks"
     )
 
@@ -108,13 +109,11 @@ def read(spark: SparkSession, path: str) -> DataFrame:
                 for block in blocks:
                     ids = rans.decode_block(block.as_py(), table, owners)
                     first, last = np.searchsorted(ends, [done, done + len(ids)], side="right")
-                    data = memoryview(ids.astype("<u4").tobytes())
-                    cuts = (4 * (np.concatenate([[done], ends[first:last]]) - done)).tolist()
                     yield pa.record_batch(
                         [
                             doc_ids.values.slice(int(first), int(last - first)),
                             pa.array(start.as_py() + ends[first:last] - lengths[first:last]),
-                            pa.array([data[a:b] for a, b in pairwise(cuts)], pa.binary()),
+                            id_bytes(ids, ends[first:last] - done),
                         ],
                         names=["doc_id", "start", "ids"],
                     )

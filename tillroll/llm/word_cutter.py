@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
+import numpy as np
+import pyarrow as pa
 import regex
-from tokenizers import Tokenizer, normalizers, pre_tokenizers
+from tokenizers import Tokenizer
 
-from tillroll.llm.token_cache import RecentIds
+from tillroll.llm.token_cache import WORDS, id_lists
 
-# Contractions, letters, single digits, the rest: the vocabulary's own pattern.
-WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+PATTERN = regex.compile(WORDS)
 LATIN_END = "ɐ"  # below it, no character changes under Unicode normalisation
 
 
@@ -41,9 +42,9 @@ class WordCutter:
     def __call__(self, text: str) -> list[str | int]:
         if text.isprintable() and "<|" not in text:
             if text.isascii():
-                return WORDS.findall(text.lower())
+                return PATTERN.findall(text.lower())
             if max(text) < LATIN_END:
-                return [word.encode().decode("latin-1").translate(self._bytes) for word in WORDS.findall(text.lower())]
+                return [word.encode().decode("latin-1").translate(self._bytes) for word in PATTERN.findall(text.lower())]
         words: list[str | int] = []
         for part in self._split.split(text):
             if part in self._special:
@@ -53,41 +54,39 @@ class WordCutter:
         return words
 
 
-def by_words(definition: str, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> Callable[[list[str]], Iterator[bytes]]:
-    """An encoder of texts without white space that asks ``encode`` for the ids of words not met lately."""
-    cut = WordCutter(definition)
-    recent = RecentIds(lambda words: (array("I", ids).tobytes() for ids in encode(words)))
+class RecentIds:
+    """Token ids of words, as bytes, for those met lately.
 
-    def run(texts: list[str]) -> Iterator[bytes]:
-        cuts = [cut(text) for text in texts]
-        words = list({word for words in cuts for word in words})
-        strings = [word for word in words if isinstance(word, str)]
-        ids = dict(zip(strings, recent(strings)))
-        ids.update((word, array("I", [word]).tobytes()) for word in words if isinstance(word, int))
-        for words in cuts:
-            yield ids[words[0]] if len(words) == 1 else b"".join([ids[word] for word in words])
+    ``encode`` takes a list of words and yields the ids of each. When ``limit`` words are held, those
+    not asked for since the last time are forgotten, which bounds memory and changes no result.
+    """
+
+    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]], limit: int = 100_000):
+        self._encode, self._limit = encode, limit
+        self._new: dict[str, bytes] = {}
+        self._old: dict[str, bytes] = {}
+
+    def __call__(self, words: Iterable[str]) -> dict[str, bytes]:
+        """The ids of ``words``, which are distinct."""
+        if len(self._new) > self._limit:
+            self._new, self._old = {}, self._new
+        found = {word: self._new.get(word) or self._old.get(word) for word in words}
+        missing = [word for word, ids in found.items() if ids is None]
+        found.update(zip(missing, (array("I", ids).tobytes() for ids in self._encode(missing))))
+        self._new.update(found)
+        return found
 
-    return run
 
+def by_words(definition: str, encode: Callable[[list[str]], Iterable[Sequence[int]]]) -> Callable[[pa.Array], pa.LargeListArray]:
+    """An encoder of strings without white space that asks ``encode`` for the ids of words not met lately."""
+    cut, recent = WordCutter(definition), RecentIds(encode)
 
-def library_words(definition: str) -> Callable[[list[str]], Iterator[list[int]]]:
-    """The tokenizers library's ids of words in the byte alphabet, many words in one call."""
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    tokenizer.normalizer = normalizers.Sequence([])
-    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
-    suffix = tokenizer.model.end_of_word_suffix
-    last = {i for string, i in tokenizer.get_vocab(with_added_tokens=False).items() if string.endswith(suffix)}
-
-    def encode(words: list[str]) -> Iterator[list[int]]:
-        # Each word's last id is the only one that carries the suffix.
-        for at in range(0, len(words), 5000):
-            ids: list[int] = []
-            for i in tokenizer.encode_batch_fast([" ".join(words[at : at + 5000])], add_special_tokens=False)[0].ids:
-                ids.append(i)
-                if i in last:
-                    yield ids
-                    ids = []
-
-    return encode
+    def run(strings: pa.Array) -> pa.LargeListArray:
+        cuts = [cut(string) for string in strings.to_pylist()]
+        words = {word for words in cuts for word in words}
+        ids = recent(word for word in words if isinstance(word, str))
+        ids.update((word, array("I", [word]).tobytes()) for word in words if isinstance(word, int))
+        found = [b"".join([ids[word] for word in words]) for words in cuts]
+        return id_lists(np.frombuffer(b"".join(found), "<u4"), np.fromiter(map(len, found), np.int64, len(found)) // 4)
+
+    return run
