@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -68,6 +70,11 @@ def rule_columns(prefix: str = "C") -> dict[str, Column]:
     }
 
 
+def breaks_any_rule(rules: Mapping[str, Column] | None = None) -> Column:
+    """True when a line breaks at least one of ``rules``, by default the cleaning rules; never NULL."""
+    return reduce(or_, (rules or rule_columns()).values(), F.lit(False))
+
+
 def reasons_column(rules: Mapping[str, Column]) -> Column:
     """Names of the broken rules, in rule order; empty when none is broken."""
     return F.array_compact(F.array(*[F.when(pred, F.lit(name)) for name, pred in rules.items()]))

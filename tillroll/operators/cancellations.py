@@ -2,31 +2,29 @@
 
 Valid sales are a subset of the distinct lines, so each report here is one
 aggregation over the distinct lines with rule flags: the cancelled part and
-the sold part of a group are summed side by side, with no join.
+the sold part of a group are summed side by side, with no join. Tracing single
+cancellations to sales orders both in one window per customer and product.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
+    breaks_any_rule,
     country_key,
     invoice_key,
     is_cancelled,
     product_key,
     revenue_of,
-    rule_columns,
     year_month_of,
 )
-from tillroll.schema import TOTAL
+from tillroll.schema import LINE_FIELDS, REVENUE, TOTAL
 
 
 def _is_valid() -> F.Column:
-    broken = F.lit(False)
-    for pred in rule_columns().values():
-        broken = broken | pred
-    return ~broken
+    return ~breaks_any_rule()
 
 
 def _cancelled(prefix: str) -> F.Column:
@@ -102,3 +100,65 @@ def cancelled_value_monthly(lines: DataFrame, prefix: str = "C") -> DataFrame:
         revenue.alias("revenue"),
         F.when(revenue != 0, value.cast("double") / revenue.cast("double")).alias("cancel_ratio"),
     )
+
+
+def _traceable() -> F.Column:
+    return F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull()
+
+
+def _by_purchase(*more: F.Column):
+    """Lines of one customer and product. Those lacking either, or a time, match nothing and are spread by their content."""
+    lone = F.when(~_traceable(), F.xxhash64(*LINE_FIELDS))
+    return Window.partitionBy("customer_id", "_product", lone).orderBy("invoice_ts", *more)
+
+
+def trace_cancellations(lines: DataFrame, prefix: str = "C") -> DataFrame:
+    """Each cancelled line with the customer's latest purchase of the product up to then, if there is one.
+
+    ``lines`` are distinct lines. Sales and cancellations of a customer and product are put in one
+    order of time, sales first, and every cancellation looks back to the sale before it: one shuffle
+    and no join, and a customer with many lines is spread by product. Of sales at the same time the
+    one with the smallest invoice counts.
+    """
+    cancelled = _cancelled(prefix)
+    rows = lines.filter(cancelled | (_is_valid() & _traceable())).select(
+        *LINE_FIELDS, product_key().alias("_product"), cancelled.alias("_cancelled")
+    )
+    sale = F.when(~F.col("_cancelled"), F.struct("invoice", "invoice_ts"))
+    back = _by_purchase(F.col("_cancelled"), F.col("invoice").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.withColumn("_sale", F.last(sale, ignorenulls=True).over(back))
+        .filter("_cancelled")
+        .select(
+            *LINE_FIELDS,
+            F.col("_sale.invoice").alias("sale_invoice"),
+            F.col("_sale.invoice_ts").alias("sale_ts"),
+            F.datediff("invoice_ts", "_sale.invoice_ts").alias("days_to_cancel"),
+        )
+    )
+
+
+def net_sales_lines(lines: DataFrame, prefix: str = "C") -> DataFrame:
+    """Valid sales with the units that later cancellations took back.
+
+    A cancellation takes its units from the customer's latest sale of the product that has some left,
+    so open units behave like a stack: sales raise its height, cancellations lower it, not below zero.
+    A sale loses what lies between its top and the lowest height after it. Running sums and minimums
+    give these heights without going through the lines one by one. Of sales at the same time, the one
+    with the higher price, quantity, invoice, code, description and country is on top.
+    """
+    returned = _cancelled(prefix) & (F.col("quantity") < 0) & _traceable()
+    rows = lines.filter(_is_valid() | returned).select(*LINE_FIELDS, product_key().alias("_product"), returned.alias("_returned"))
+    order = _by_purchase("_returned", "unit_price", "quantity", "invoice", "stock_code", "description", "country")
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # Cancellations beyond all open units reverse nothing: the height starts again from zero there.
+    level = F.sum(F.col("quantity").cast("bigint")).over(so_far)
+    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    heights = rows.withColumn("_level", level).withColumn("_height", F.col("_level") - F.least(F.lit(0), F.min("_level").over(so_far)))
+    taken = F.least(F.col("quantity"), F.col("_height") - F.min("_height").over(later)).cast("int")
+    net = F.col("quantity") - F.col("returned_units")
+    return (
+        heights.withColumn("returned_units", taken)
+        .filter("NOT _returned")
+        .select(*LINE_FIELDS, "returned_units", net.alias("net_quantity"), (net * F.col("unit_price")).cast(REVENUE).alias("net_revenue"))
+    )

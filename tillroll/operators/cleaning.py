@@ -9,12 +9,16 @@ The two outputs are exact complements, so the ledger always balances.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
+    country_key,
+    breaks_any_rule,
     hour_of,
+    invoice_key,
     is_cancelled,
     product_key,
     reasons_column,
@@ -65,13 +69,6 @@ def anomalous_lines(lines: DataFrame, rules: Mapping[str, Column] | None = None)
     return with_reasons(lines, rules).filter(F.size("reasons") > 0)
 
 
-def _any_rule(rules: Mapping[str, Column]) -> Column:
-    out = F.lit(False)
-    for pred in rules.values():
-        out = out | pred
-    return out
-
-
 def with_sale_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The ``keep`` columns and line fields, plus revenue (exact), year_month, ISO weekday and hour."""
     return lines.select(
@@ -86,7 +83,7 @@ def with_sale_fields(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 def valid_lines(lines: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """Lines breaking no rule: the exact complement of :func:`anomalous_lines`."""
-    return lines.filter(~_any_rule(rules or rule_columns()))
+    return lines.filter(~breaks_any_rule(rules))
 
 
 def valid_sales(lines: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
@@ -113,3 +110,39 @@ def merchandise_only(sales: DataFrame, fee_codes: DataFrame) -> DataFrame:
 def identified_only(sales: DataFrame) -> DataFrame:
     """Valid sales that carry a customer id; blank ids still count as customers."""
     return sales.filter(F.col("customer_id").isNotNull())
+
+
+def pool_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per distinct line of all ``sources``, with ``sources``: the names of those that hold it, in their order.
+
+    Copies are combined before the shuffle, whichever source they come from, so loading one twice changes nothing.
+    """
+    tagged = [df.select(*LINE_FIELDS, *(F.lit(name == other).alias(f"_in_{other}") for other in sources)) for name, df in sources.items()]
+    pool = reduce(DataFrame.unionByName, tagged)
+    held = pool.groupBy(*LINE_FIELDS).agg(*(F.bool_or(f"_in_{name}").alias(f"_in_{name}") for name in sources))
+    names = F.array_compact(F.array(*(F.when(F.col(f"_in_{name}"), F.lit(name)) for name in sources)))
+    return held.select(*LINE_FIELDS, names.alias("sources"))
+
+
+# The time that a till without a set clock prints.
+RESET_TIME = "2000-01-01 00:00:00"
+
+
+def repair_invoice_fields(lines: DataFrame) -> DataFrame:
+    """Add ``full_customer_id``, ``full_invoice_ts`` and ``full_country``, restored from the invoice's other lines.
+
+    A value that is missing (NULL, or the till's reset time) is taken from the lines of the same invoice if
+    they all agree on it. Values present are kept as they are. Only one row per invoice is joined back.
+    """
+    reset = F.lit(RESET_TIME).cast("timestamp_ntz")
+    present = {"customer_id": F.col("customer_id"), "invoice_ts": F.nullif("invoice_ts", reset), "country": country_key()}
+    invoices = lines.filter(F.col("invoice").isNotNull()).groupBy(invoice_key().alias("_invoice")).agg(
+        *(F.when(F.min(value).eqNullSafe(F.max(value)), F.min(value)).alias(f"_{name}") for name, value in present.items())
+    )
+    full = {
+        "customer_id": F.coalesce("customer_id", "_customer_id"),
+        "invoice_ts": F.coalesce(present["invoice_ts"], F.col("_invoice_ts"), F.col("invoice_ts")),
+        "country": F.coalesce("country", "_country"),
+    }
+    joined = lines.select(*LINE_FIELDS).join(invoices, invoice_key() == F.col("_invoice"), "left")
+    return joined.select(*LINE_FIELDS, *(value.alias(f"full_{name}") for name, value in full.items()))

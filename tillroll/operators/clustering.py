@@ -81,6 +81,8 @@ def kmeans_segments(features: DataFrame, work_dir: str, k: int = 4, seed: int =
     stored_path = posixpath.join(work_dir, "features")
     features.write.mode("overwrite").parquet(stored_path)
     stored = spark.read.parquet(stored_path)
+    if stored.isEmpty():
+        return stored.select("customer_id", F.lit(0).alias("cluster"), *FEATURES)
     vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="_v").transform(stored)
     model = KMeans(k=k, seed=seed, maxIter=100, tol=0.0, featuresCol="_v").fit(vectors)
     centers = [list(map(float, c)) for c in model.clusterCenters()]

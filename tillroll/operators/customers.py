@@ -232,3 +232,83 @@ def segment_country_summary(identified: DataFrame, segments: DataFrame) -> DataF
     return tagged.groupBy("segment", "country").agg(
         F.count(F.lit(1)).alias("n_customers"), to_decimal_total(F.sum("revenue")).alias("revenue")
     )
+
+
+def segment_transitions(days: DataFrame, tiers: Sequence[tuple[str, int | None]] = DEFAULT_TIERS) -> DataFrame:
+    """Per month end, how many customers moved from one activity segment to another since the month end before.
+
+    ``days`` has one row per ``customer_id`` (NULL included) and ``sale_date``; it is read twice, so pass a
+    stored table. A customer's segment at a month end follows from the last purchase up to then: each
+    month with purchases counts for the month ends up to the next such month. The calendar bounds the
+    rows of a customer.
+    """
+    month = F.trunc("sale_date", "MM")
+    bounds = days.select(F.max("sale_date").alias("last"))
+    last_end = F.when(F.last_day("last") == F.col("last"), F.col("last")).otherwise(F.date_sub(F.trunc("last", "MM"), 1))
+    latest = days.filter(F.col("customer_id").isNotNull()).groupBy("customer_id", month.alias("month")).agg(F.max("sale_date").alias("bought"))
+    by_customer = Window.partitionBy("customer_id")
+    until = F.least(
+        F.add_months(F.lead("month").over(by_customer.orderBy("month")), -1), F.trunc(bounds.select(last_end).scalar(), "MM")
+    )
+    ends = (
+        latest.withColumn("_until", until)
+        .filter(F.col("month") <= F.col("_until"))
+        .select("customer_id", "bought", F.explode(F.sequence("month", "_until", F.expr("interval 1 month"))).alias("month"))
+        .withColumn("month_end", F.last_day("month"))
+        .withColumn("recency_days", F.datediff("month_end", "bought"))
+        .withColumn("to_segment", segment_column(tiers))
+    )
+    moves = ends.withColumn("from_segment", F.lag("to_segment").over(by_customer.orderBy("month_end"))).filter("from_segment IS NOT NULL")
+    return moves.groupBy("month_end", "from_segment", "to_segment").agg(F.count(F.lit(1)).alias("n_customers"))
+
+
+def sale_days(sales: DataFrame) -> DataFrame:
+    """One row per customer, NULL included, and calendar day with a valid sale."""
+    return sales.select("customer_id", F.to_date("invoice_ts").alias("sale_date")).distinct()
+
+
+def revenue_change_drivers(sales: DataFrame) -> DataFrame:
+    """Split each month's revenue change from the previous calendar month by what its customers did.
+
+    Lines are first summed per customer and month. A customer's month adds to the change of that month
+    and, as revenue that is gone or compared, to that of the next one; both entries come from the same
+    row and its neighbours, so the history is read once. Only months whose previous month has sales too
+    are listed, and the parts add up exactly.
+    """
+    months = sales.groupBy("customer_id", "year_month").agg(F.sum("revenue").alias("revenue")).withColumn("m", _month_index("year_month"))
+    # All sales without customer are one group of a few months.
+    order = Window.partitionBy("customer_id").orderBy("m")
+    months = months.withColumns(
+        {"before": F.lag("m").over(order), "revenue_before": F.lag("revenue").over(order), "after": F.lead("m").over(order)}
+    )
+    revenue, none = F.col("revenue"), F.lit(0)
+    known, stayed = F.col("customer_id").isNotNull(), F.col("before") == F.col("m") - 1
+    change = revenue - F.col("revenue_before")
+
+    def entry(month: F.Column, amount: F.Column, **parts: F.Column) -> F.Column:
+        sums = [to_decimal_total(F.coalesce(parts.get(name, none), none)).alias(name) for name in CHANGE_PARTS]
+        return F.struct(month.alias("m"), to_decimal_total(amount).alias("revenue_change"), *sums)
+
+    now = entry(
+        F.col("m"),
+        revenue,
+        new_customers=F.when(known & F.col("before").isNull(), revenue),
+        came_back=F.when(known & (F.col("before") < F.col("m") - 1), revenue),
+        spent_more=F.when(known & stayed & (change > 0), change),
+        spent_less=F.when(known & stayed & (change < 0), change),
+        no_customer=F.when(~known, revenue),
+    )
+    gone = F.coalesce(F.col("after") != F.col("m") + 1, F.lit(True))
+    then = entry(F.col("m") + 1, -revenue, left_customers=F.when(known & gone, -revenue), no_customer=F.when(~known, -revenue))
+    flagged = [F.struct(F.lit(is_now).alias("now"), e.alias("e")) for is_now, e in ((True, now), (False, then))]
+    agg = months.select(F.inline(F.array(*flagged))).groupBy("e.m").agg(
+        *(to_decimal_total(F.sum(f"e.{name}")).alias(name) for name in ("revenue_change", *CHANGE_PARTS)),
+        F.count_if("now").alias("_now"),
+        F.count_if(~F.col("now")).alias("_then"),
+    )
+    month = F.format_string("%04d-%02d", F.floor((F.col("m") - 1) / 12), (F.col("m") - 1) % 12 + 1)
+    return agg.filter("_now > 0 AND _then > 0").select(month.alias("year_month"), "revenue_change", *CHANGE_PARTS)
+
+
+# How a month's revenue can differ from the month before, in report order.
+CHANGE_PARTS = ("new_customers", "came_back", "spent_more", "spent_less", "left_customers", "no_customer")

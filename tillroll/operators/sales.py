@@ -280,6 +280,28 @@ def invoice_summary(sales: DataFrame) -> DataFrame:
     )
 
 
+# Order value bands in pounds, tried in order: (name, condition on ``revenue``).
+VALUE_BANDS = (
+    ("under 50", "revenue < 50"),
+    ("50-200", "revenue >= 50 AND revenue < 200"),
+    ("200-1000", "revenue >= 200 AND revenue <= 1000"),
+    ("over 1000", "revenue > 1000"),
+)
+
+
+def invoice_value_bands(invoices: DataFrame) -> DataFrame:
+    """Orders and their value per band of order value, over the rows of :func:`invoice_summary`; every band is listed."""
+    bands = [
+        F.struct(
+            F.lit(name).alias("band"),
+            F.count_if(F.expr(within)).alias("n_orders"),
+            to_decimal_total(F.coalesce(F.sum(F.expr(f"CASE WHEN {within} THEN revenue END")), F.lit(0))).alias("revenue"),
+        )
+        for name, within in VALUE_BANDS
+    ]
+    return invoices.agg(F.array(*bands).alias("bands")).select(F.inline("bands"))
+
+
 def basket_stats_monthly(sales: DataFrame) -> DataFrame:
     """Per month: orders, and lines, units and value per order."""
     per_order = sales.groupBy("year_month", "invoice").agg(

@@ -26,6 +26,7 @@ from tillroll.operators.customers import segment_column
 
 _LEDGER = "ledger"
 _VERSIONS = "versions"
+_ORDERS = "orders"
 
 
 def _ledger(spark: SparkSession, store: str) -> DataFrame | None:
@@ -99,14 +100,25 @@ def merge(stored: DataFrame, stored_sales: DataFrame, batch: DataFrame) -> DataF
 
 
 def apply_batch(spark: SparkSession, store: str, stored_sales: DataFrame, batch: DataFrame) -> DataFrame:
-    """Merge ``batch`` into the store unless its fingerprint is already in the ledger; returns the current table."""
+    """Merge ``batch`` into the store unless its fingerprint is already in the ledger; returns the current table.
+
+    ``stored_sales`` are the sales that the store was created from. The orders of every merged batch are
+    kept beside the versions, so that one which continues in a later batch is counted once.
+    """
     ledger = _ledger(spark, store)
     mark = fingerprint(batch)
     if ledger.filter(F.col("fingerprint") == mark).limit(1).count() > 0:
         return current(spark, store)
     seq = ledger.agg(F.max("seq")).first()[0] + 1
-    version = posixpath.join(store, _VERSIONS, uuid.uuid4().hex)
-    merge(current(spark, store), stored_sales, batch).write.mode("overwrite").parquet(version)
+    name = uuid.uuid4().hex
+    version = posixpath.join(store, _VERSIONS, name)
+    merged = ledger.filter("seq > 0").select("path").collect()
+    counted = stored_sales.select("customer_id", "invoice")
+    if merged:
+        counted = counted.unionByName(spark.read.parquet(*(posixpath.join(store, _ORDERS, posixpath.basename(m["path"])) for m in merged)))
+    orders = batch.filter(F.col("customer_id").isNotNull()).select("customer_id", "invoice").distinct()
+    orders.write.mode("overwrite").parquet(posixpath.join(store, _ORDERS, name))
+    merge(current(spark, store), counted, batch).write.mode("overwrite").parquet(version)
     entry = spark.createDataFrame([(mark, version, seq)], "fingerprint STRING, path STRING, seq INT")
     entry.write.mode("append").parquet(posixpath.join(store, _LEDGER))
     return spark.read.parquet(version)

@@ -57,6 +57,12 @@ def cleaning_ledger(spark: SparkSession, tables: str) -> DataFrame:
     return quality.cleaning_ledger(T.raw_lines(spark, tables))
 
 
+def repair_invoice_fields(spark: SparkSession, tables: str) -> DataFrame:
+    """The distinct lines with missing customers, times and countries restored, as stored in a table of their own."""
+    distinct = materialize(T.distinct(spark, tables), "distinct_lines")
+    return materialize(cleaning.repair_invoice_fields(distinct), "repaired_lines")
+
+
 def near_duplicate_lines(spark: SparkSession, tables: str) -> DataFrame:
     return quality.near_duplicate_lines(T.distinct(spark, tables))
 
@@ -175,6 +181,10 @@ def invoice_summary(spark: SparkSession, tables: str) -> DataFrame:
     return sales.invoice_summary(T.valid_sales(spark, tables))
 
 
+def invoice_value_bands(spark: SparkSession, tables: str) -> DataFrame:
+    return sales.invoice_value_bands(sales.invoice_summary(T.valid_sales(spark, tables)))
+
+
 def basket_stats_monthly(spark: SparkSession, tables: str) -> DataFrame:
     return sales.basket_stats_monthly(T.valid_sales(spark, tables))
 
@@ -210,8 +220,22 @@ def top_products_by_country(spark: SparkSession, tables: str) -> DataFrame:
     return products.top_products_by_country(T.merchandise(spark, tables))
 
 
+def _baskets(spark: SparkSession, tables: str) -> DataFrame:
+    """Invoice, customer and product of all merchandise lines, stored once for jobs that read them several times."""
+    return materialize(T.merchandise(spark, tables).select("invoice", "customer_id", "stock_code").distinct(), "baskets")
+
+
 def co_purchased_pairs(spark: SparkSession, tables: str) -> DataFrame:
-    return products.co_purchased_pairs(T.merchandise(spark, tables))
+    return products.co_purchased_pairs(_baskets(spark, tables))
+
+
+def recommend_products(spark: SparkSession, tables: str) -> DataFrame:
+    baskets = _baskets(spark, tables)
+    return products.recommend_products(baskets, products.co_purchased_pairs(baskets))
+
+
+def country_product_mix(spark: SparkSession, tables: str) -> DataFrame:
+    return products.country_product_mix(T.merchandise(spark, tables))
 
 
 # Cancellations and returns.
@@ -225,6 +249,15 @@ def returns_by_product(spark: SparkSession, tables: str) -> DataFrame:
     return cancellations.returns_by_product(T.distinct(spark, tables), T.fee_codes(spark, tables))
 
 
+def trace_cancellations(spark: SparkSession, tables: str) -> DataFrame:
+    return cancellations.trace_cancellations(T.distinct(spark, tables))
+
+
+def net_sales_lines(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid sales net of cancelled units, as stored in a table of their own."""
+    return materialize(cancellations.net_sales_lines(T.distinct(spark, tables)), "net_sales")
+
+
 def cancelled_value_monthly(spark: SparkSession, tables: str) -> DataFrame:
     return cancellations.cancelled_value_monthly(T.distinct(spark, tables))
 
@@ -248,6 +281,14 @@ def segment_summary(spark: SparkSession, tables: str) -> DataFrame:
     return customers.segment_summary(_segments(spark, tables))
 
 
+def customer_segment_transitions(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.segment_transitions(materialize(customers.sale_days(T.valid_sales(spark, tables)), "sale_days"))
+
+
+def revenue_change_drivers(spark: SparkSession, tables: str) -> DataFrame:
+    return customers.revenue_change_drivers(T.valid_sales(spark, tables))
+
+
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
     metrics = materialize(customers.customer_metrics(T.valid_sales(spark, tables)), "customer_metrics")
     return customers.rfm_scores(metrics)
@@ -399,6 +440,17 @@ def ingest_workbooks(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(workbooks.ingest(T.workbook_files(spark, tables), run_dir(spark, "workbooks")))
 
 
+def consolidate_line_sources(spark: SparkSession, tables: str) -> DataFrame:
+    """The valid sales of the stored history, branch exports, workbooks and till feed together, as stored."""
+    sources = {
+        "history": T.raw_lines(spark, tables),
+        "csv": csv_exports.parsed_lines(csv_exports.classify(T.csv_lines(spark, tables))),
+        "workbook": workbooks.workbook_lines(T.workbook_files(spark, tables)),
+        "feed": feed.first_deliveries(T.line_feed(spark, tables)),
+    }
+    return spark.read.parquet(pipelines.consolidate(sources, run_dir(spark, "consolidated"))["sales"])
+
+
 def workbook_inventory(spark: SparkSession, tables: str) -> DataFrame:
     return workbooks.workbook_inventory(T.workbook_files(spark, tables))
 

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators import customers, quality, sales
-from tillroll.operators.cleaning import drop_exact_duplicates, merchandise_only, with_reasons, with_sale_fields
+from tillroll.operators.cleaning import (
+    drop_exact_duplicates,
+    merchandise_only,
+    pool_sources,
+    with_reasons,
+    with_sale_fields,
+)
 from tillroll.plans import tables
 from tillroll.plans.workspace import run_dir
 from tillroll.schema import LINE_FIELDS, LINE_SCHEMA, REVENUE
@@ -107,6 +113,22 @@ def clean(raw: DataFrame, out: str) -> dict[str, str]:
     return paths
 
 
+def consolidate(sources: dict[str, DataFrame], out: str) -> dict[str, str]:
+    """Pool the lines of several sources and store the valid sales, and apart from them the anomalous lines.
+
+    Each distinct line is stored once with the names of the sources that hold it. A rerun replaces both
+    tables; returns their paths.
+    """
+    spark = next(iter(sources.values())).sparkSession
+    paths = {name: posixpath.join(out, name) for name in ("distinct", "quarantine", "sales")}
+    with_reasons(pool_sources(sources)).write.mode("overwrite").parquet(paths["distinct"])
+    distinct = spark.read.parquet(paths["distinct"])
+    distinct.filter(F.size("reasons") > 0).select(*LINE_FIELDS, "sources", "reasons").write.mode("overwrite").parquet(paths["quarantine"])
+    valid = with_sale_fields(distinct.filter(F.size("reasons") == 0), keep=("sources",))
+    valid.select(*SALES_COLUMNS, "sources").write.mode("overwrite").parquet(paths["sales"])
+    return paths
+
+
 def clean_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cleaning job: returns the stored valid sales as read back."""
     paths = clean(tables.raw_lines(spark, tables_dir), run_dir(spark, "clean"))

@@ -636,3 +636,127 @@ BUSINESS_SUMMARY_REPORT = "\nUNION ALL\n".join(
         ("top_products", TOP_PRODUCTS),
     ]
 )
+
+TRACE_CANCELLATIONS = f"""
+WITH {_CLEANING},
+cancelled AS (SELECT row_number() OVER () AS n, * FROM flagged WHERE r_cancelled),
+traced AS (
+  SELECT c.n, s.invoice AS sale_invoice, s.invoice_ts AS sale_ts,
+    row_number() OVER (PARTITION BY c.n ORDER BY s.invoice_ts DESC, s.invoice) AS place
+  FROM cancelled c JOIN valid_sales s ON s.customer_id = c.customer_id
+    AND upper(trim(s.stock_code)) = upper(trim(c.stock_code)) AND s.invoice_ts <= c.invoice_ts
+)
+SELECT {_LINE}, sale_invoice, sale_ts, CAST(datediff('day', sale_ts, invoice_ts) AS INTEGER) AS days_to_cancel
+FROM cancelled LEFT JOIN (SELECT * FROM traced WHERE place = 1) USING (n)
+"""
+
+REPAIR_INVOICE_FIELDS = f"""
+WITH {_CLEANING},
+present AS (
+  SELECT trim(invoice) AS number, customer_id, nullif(invoice_ts, TIMESTAMP '2000-01-01') AS invoice_ts, trim(country) AS country
+  FROM distinct_lines WHERE invoice IS NOT NULL
+),
+agreed AS (
+  SELECT number,
+    CASE WHEN count(DISTINCT customer_id) = 1 THEN max(customer_id) END AS one_customer,
+    CASE WHEN count(DISTINCT invoice_ts) = 1 THEN max(invoice_ts) END AS one_ts,
+    CASE WHEN count(DISTINCT country) = 1 THEN max(country) END AS one_country
+  FROM present GROUP BY number
+)
+SELECT {_LINE}, coalesce(customer_id, one_customer) AS full_customer_id,
+  CASE WHEN invoice_ts IS NULL OR invoice_ts = TIMESTAMP '2000-01-01' THEN coalesce(one_ts, invoice_ts) ELSE invoice_ts END AS full_invoice_ts,
+  coalesce(country, one_country) AS full_country
+FROM distinct_lines LEFT JOIN agreed ON trim(invoice) = number
+"""
+
+RECOMMEND_PRODUCTS = f"""
+WITH {_CLEANING},
+baskets AS (SELECT DISTINCT invoice, upper(trim(stock_code)) AS product FROM merchandise),
+pairs AS (
+  SELECT a.product AS bought, b.product AS other, count(*) AS n_orders
+  FROM baskets a JOIN baskets b ON a.invoice = b.invoice AND a.product <> b.product
+  GROUP BY ALL HAVING count(*) >= 10
+),
+bought AS (SELECT DISTINCT customer_id, upper(trim(stock_code)) AS product FROM merchandise WHERE customer_id IS NOT NULL),
+scores AS (
+  SELECT customer_id, other AS stock_code, CAST(sum(n_orders) AS BIGINT) AS score
+  FROM bought JOIN pairs ON bought = product
+  WHERE (customer_id, other) NOT IN (SELECT (customer_id, product) FROM bought)
+  GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, stock_code) AS place FROM scores)
+SELECT customer_id, CAST(place AS INTEGER) AS rank, stock_code, score FROM ranked WHERE place <= 5
+"""
+
+COUNTRY_PRODUCT_MIX = f"""
+WITH {_CLEANING},
+per_product AS (
+  SELECT trim(country) AS country, upper(trim(stock_code)) AS product, sum(revenue) AS revenue FROM merchandise GROUP BY ALL
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY country ORDER BY revenue DESC, product) AS place FROM per_product)
+SELECT country, count(*) AS n_products, CAST(sum(revenue) AS DECIMAL(38,3)) AS revenue,
+  CAST(sum(revenue) FILTER (place <= 10) AS DECIMAL(38,3)) AS top_revenue,
+  CAST(coalesce(sum(revenue) FILTER (place > 10), 0) AS DECIMAL(38,3)) AS rest_revenue,
+  CAST(sum(revenue) FILTER (place <= 10) AS DOUBLE) / CAST(sum(revenue) AS DOUBLE) AS top_share
+FROM ranked GROUP BY country
+"""
+
+INVOICE_VALUE_BANDS = f"""
+WITH {_CLEANING},
+orders AS (SELECT invoice, sum(revenue) AS total FROM valid_sales GROUP BY invoice),
+banded AS (
+  SELECT total, CASE WHEN total < 50 THEN 'under 50' WHEN total < 200 THEN '50-200' WHEN total <= 1000 THEN '200-1000' ELSE 'over 1000' END AS band
+  FROM orders
+)
+SELECT band, count(total) AS n_orders, CAST(coalesce(sum(total), 0) AS DECIMAL(38,3)) AS revenue
+FROM (VALUES ('under 50'), ('50-200'), ('200-1000'), ('over 1000')) all_bands (band) LEFT JOIN banded USING (band)
+GROUP BY band
+"""
+
+CUSTOMER_SEGMENT_TRANSITIONS = f"""
+WITH {_CLEANING},
+bounds AS (SELECT min(CAST(invoice_ts AS DATE)) AS first, max(CAST(invoice_ts AS DATE)) AS last FROM valid_sales),
+month_ends AS (
+  SELECT last_day(CAST(m AS DATE)) AS month_end
+  FROM bounds, unnest(generate_series(CAST(date_trunc('month', first) AS TIMESTAMP), CAST(last AS TIMESTAMP), INTERVAL 1 MONTH)) series (m)
+  WHERE last_day(CAST(m AS DATE)) <= last
+),
+states AS (
+  SELECT month_end, customer_id, datediff('day', max(CAST(invoice_ts AS DATE)), month_end) AS days
+  FROM month_ends JOIN identified ON CAST(invoice_ts AS DATE) <= month_end GROUP BY month_end, customer_id
+),
+named AS (SELECT *, CASE WHEN days <= 90 THEN 'active' WHEN days <= 180 THEN 'at_risk' ELSE 'dormant' END AS segment FROM states)
+SELECT now.month_end, before.segment AS from_segment, now.segment AS to_segment, count(*) AS n_customers
+FROM named now JOIN named before ON now.customer_id = before.customer_id AND before.month_end = last_day(now.month_end - INTERVAL 1 MONTH)
+GROUP BY ALL
+"""
+
+REVENUE_CHANGE_DRIVERS = f"""
+WITH {_CLEANING},
+per_month AS (
+  SELECT customer_id, CAST(year_month || '-01' AS DATE) AS m, sum(revenue) AS revenue FROM valid_sales GROUP BY ALL
+),
+months AS (SELECT m, sum(revenue) AS total FROM per_month GROUP BY m),
+compared AS (SELECT n.m, p.m AS p, n.total - p.total AS change FROM months n JOIN months p ON p.m = n.m - INTERVAL 1 MONTH),
+customers AS (
+  SELECT c.m, i.customer_id,
+    coalesce(sum(i.revenue) FILTER (i.m = c.m), 0) AS now, coalesce(sum(i.revenue) FILTER (i.m = c.p), 0) AS was,
+    count(*) FILTER (i.m = c.m) AS in_m, count(*) FILTER (i.m = c.p) AS in_p, count(*) FILTER (i.m < c.p) AS earlier
+  FROM compared c JOIN per_month i ON i.m <= c.m GROUP BY c.m, i.customer_id
+),
+part AS (
+  SELECT m,
+    sum(now) FILTER (customer_id IS NOT NULL AND in_m > 0 AND in_p = 0 AND earlier = 0) AS new_customers,
+    sum(now) FILTER (customer_id IS NOT NULL AND in_m > 0 AND in_p = 0 AND earlier > 0) AS came_back,
+    sum(now - was) FILTER (customer_id IS NOT NULL AND in_m > 0 AND in_p > 0 AND now > was) AS spent_more,
+    sum(now - was) FILTER (customer_id IS NOT NULL AND in_m > 0 AND in_p > 0 AND now < was) AS spent_less,
+    -sum(was) FILTER (customer_id IS NOT NULL AND in_m = 0 AND in_p > 0) AS left_customers,
+    sum(now - was) FILTER (customer_id IS NULL) AS no_customer
+  FROM customers GROUP BY m
+)
+SELECT strftime(m, '%Y-%m') AS year_month, CAST(change AS DECIMAL(38,3)) AS revenue_change,
+  CAST(coalesce(new_customers, 0) AS DECIMAL(38,3)) AS new_customers, CAST(coalesce(came_back, 0) AS DECIMAL(38,3)) AS came_back,
+  CAST(coalesce(spent_more, 0) AS DECIMAL(38,3)) AS spent_more, CAST(coalesce(spent_less, 0) AS DECIMAL(38,3)) AS spent_less,
+  CAST(coalesce(left_customers, 0) AS DECIMAL(38,3)) AS left_customers, CAST(coalesce(no_customer, 0) AS DECIMAL(38,3)) AS no_customer
+FROM compared JOIN part USING (m)
+"""

@@ -31,7 +31,7 @@ from tillroll.schema import LINE_FIELDS, MONEY
 # Possessive repeats take long text in one step instead of one stack frame per character.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 # A whole line of such fields.
-_LINE = rf"^{_FIELD}(?:,{_FIELD})*$"
+_LINE = rf"^{_FIELD}(?:,{_FIELD})*+$"
 # One field with the comma before it, for splitting a line with a comma put in front, so that
 # every match is at least one character long and an empty first field is not skipped.
 _EACH_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from tillroll.schema import LINE_FIELDS, LINE_SCHEMA
+from tillroll.schema import LINE_SCHEMA
 
 
 class SchemaMismatch(ValueError):
@@ -44,6 +47,26 @@ def check_schema(stored: T.StructType, declared: T.StructType = LINE_SCHEMA) ->
         raise SchemaMismatch(detail)
 
 
+def check_files(spark: SparkSession, path: str, declared: T.StructType = LINE_SCHEMA, fmt: str = "parquet") -> None:
+    """Raise :class:`SchemaMismatch` for any file of the table that lacks a column or has it under another type.
+
+    Spark takes a table's schema from one of its files and reads columns that another lacks as NULL. Only
+    the files' footers are read, several at a time.
+    """
+    files = [unquote(file) for file in spark.read.format(fmt).load(path).inputFiles()]
+
+    def check(file: str) -> None:
+        try:
+            check_schema(spark.read.format(fmt).option("basePath", path).load(file).schema, declared)
+        except SchemaMismatch as mismatch:
+            raise SchemaMismatch(f"{mismatch} in {file}") from None
+
+    if len(files) > 1:
+        with ThreadPoolExecutor(32) as pool:
+            for _ in pool.map(check, files):
+                pass
+
+
 def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.StructType:
     """The schema written in the files' footers; no row is read."""
     return spark.read.format(fmt).load(path).schema
@@ -52,26 +75,22 @@ def stored_schema(spark: SparkSession, path: str, fmt: str = "parquet") -> T.Str
 def read_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Every stored line under the eight-column schema, repeats kept.
 
-    The footer schema is checked first, so a missing or mistyped column fails the
+    Every file's footer schema is checked first, so a missing or mistyped column fails the
     job with its name instead of silently reading as NULL. The read itself uses the
     declared schema, so nothing is inferred from the data and extra columns are
     pruned at the scan.
     """
-    stored = stored_schema(spark, path, fmt)
-    check_schema(stored)
-    # Stored names may differ in case; select them under the declared names.
-    by_name = {f.name.lower(): f.name for f in stored.fields}
-    df = spark.read.format(fmt).load(path)
-    return df.select([df[by_name[name]].alias(name) for name in LINE_FIELDS])
+    return read_declared(spark, path, LINE_SCHEMA, fmt)
 
 
 def read_declared(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:
-    """Read a table after checking its footer schema against ``schema``."""
-    stored = stored_schema(spark, path, fmt)
-    check_schema(stored, schema)
-    by_name = {f.name.lower(): f.name for f in stored.fields}
-    df = spark.read.format(fmt).load(path)
-    return df.select([df[by_name[f.name.lower()]].alias(f.name) for f in schema.fields])
+    """Read a table under ``schema`` after checking the schema in the footer of each of its files.
+
+    Stored names may differ in case.
+    """
+    check_files(spark, path, schema, fmt)
+    check_schema(stored_schema(spark, path, fmt), schema)
+    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
 def schema_check(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -117,7 +117,7 @@ def _rows(book: zipfile.ZipFile, part: str, strings: list[str]) -> Iterator[tupl
                     continue
                 elif kind == "s":
                     value = strings[int(v.text)]
-                elif kind in ("str", "e"):
+                elif kind in ("str", "e", "d"):
                     value = v.text
                 elif kind == "b":
                     value = v.text == "1"
@@ -144,30 +144,35 @@ def _header_map(cells: dict[str, object]) -> dict[str, str] | None:
     return {column: field for field, column in found.items()}
 
 
+def _number(value: object) -> Decimal | None:
+    """The finite number that a cell's text states, if any."""
+    try:
+        number = Decimal(str(value).strip())
+    except InvalidOperation:
+        return None
+    return number if number.is_finite() else None
+
+
 def _as_text(kind: str, value: object) -> str:
-    if kind == "n":
-        number = Decimal(value)
-        if number == number.to_integral_value():
-            return str(int(number))
-        return str(value)
+    """Whole numbers without a fraction; anything else, also text in a number cell, as it is stored."""
+    number = _number(value) if kind == "n" else None
+    if number is not None and abs(number) < 10**30 and number == number.to_integral_value():
+        return str(int(number))
     return str(value)
 
 
 def _as_int(kind: str, value: object) -> int | None:
-    try:
-        number = Decimal(str(value).strip())
-    except InvalidOperation:
-        return None
-    if number != number.to_integral_value() or abs(number) > 2**31 - 1:
+    number = _number(value)
+    if number is None or abs(number) > 2**31 - 1 or number != number.to_integral_value():
         return None
     return int(number)
 
 
 def _as_price(kind: str, value: object) -> Decimal | None:
-    try:
-        price = Decimal(str(value).strip()).quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
-    except InvalidOperation:
+    number = _number(value)
+    if number is None or abs(number) > _MAX_PRICE:
         return None
+    price = number.quantize(Decimal("0.001"), rounding=ROUND_HALF_UP)
     return price if abs(price) <= _MAX_PRICE else None
 
 
@@ -179,6 +184,8 @@ def _as_time(kind: str, value: object) -> dt.datetime | None:
         except (ValueError, OverflowError):
             return None
     try:
+        if kind == "d":
+            return dt.datetime.fromisoformat(str(value).strip()).replace(tzinfo=None)
         return dt.datetime.strptime(str(value).strip(), "%Y-%m-%d %H:%M:%S")
     except ValueError:
         return None
@@ -197,7 +204,10 @@ _CONVERT = {
 
 
 # What reading a damaged or foreign file can raise.
-UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, KeyError, ElementTree.ParseError, ValueError, IndexError)
+UNREADABLE = (
+    zipfile.BadZipFile, zlib.error, EOFError, NotImplementedError, KeyError, ElementTree.ParseError,
+    ValueError, IndexError, AttributeError, TypeError, ArithmeticError, RuntimeError,
+)
 
 
 def decode(content: bytes) -> Iterator[tuple[str, bool, int, list[tuple]]]:
@@ -235,7 +245,7 @@ def _decode_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             out = []
             try:
-                for sheet, is_data, _, lines in decode(bytes(content)):
+                for sheet, is_data, _, lines in decode(bytes(content or b"")):
                     if is_data:
                         out.extend((path, sheet, *line) for line in lines)
             except UNREADABLE:
@@ -253,7 +263,7 @@ def _inventory(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for path, content in zip(batch["path"], batch["content"]):
             try:
-                found = [(path, sheet, is_data, n_rows) for sheet, is_data, n_rows, _ in decode(bytes(content))]
+                found = [(path, sheet, is_data, n_rows) for sheet, is_data, n_rows, _ in decode(bytes(content or b""))]
             except UNREADABLE:
                 found = [(path, None, False, 0)]
             rows.extend(found or [(path, None, False, 0)])
