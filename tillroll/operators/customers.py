@@ -31,23 +31,27 @@ def customer_metrics(sales: DataFrame, as_of: str | None = None) -> DataFrame:
     ``as_of`` defaults to the last sale date of all valid sales, identified or
     not; an explicit date drops later sales first.
     """
-    dated = sales.withColumn("_sale_date", F.to_date("invoice_ts"))
     if as_of is not None:
-        dated = dated.filter(F.col("_sale_date") <= F.to_date(F.lit(as_of)))
-        reference = F.to_date(F.lit(as_of))
-    else:
-        reference = dated.select(F.max("_sale_date")).scalar()
-    per_order = (
-        dated.filter(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "invoice")
-        .agg(F.max("_sale_date").alias("_last"), F.sum("revenue").alias("revenue"))
+        sales = sales.filter(F.to_date("invoice_ts") <= F.to_date(F.lit(as_of)))
+    return metrics_of(customer_totals(sales), as_of)
+
+
+def customer_totals(sales: DataFrame) -> DataFrame:
+    """Per customer, all sales without one being one row: last purchase date, orders and revenue."""
+    per_order = sales.groupBy("customer_id", "invoice").agg(
+        F.to_date(F.max("invoice_ts")).alias("_last"), F.sum("revenue").alias("revenue")
     )
-    per_customer = per_order.groupBy("customer_id").agg(
+    return per_order.groupBy("customer_id").agg(
         F.max("_last").alias("last_purchase_date"),
         F.count(F.lit(1)).alias("n_orders"),
         to_decimal_total(F.sum("revenue")).alias("revenue"),
     )
-    return per_customer.select(
+
+
+def metrics_of(totals: DataFrame, as_of: str | None = None) -> DataFrame:
+    """Customer metrics from :func:`customer_totals`, which is read twice: a stored table spares reading the sales again."""
+    reference = F.to_date(F.lit(as_of)) if as_of is not None else totals.select(F.max("last_purchase_date")).scalar()
+    return totals.filter(F.col("customer_id").isNotNull()).select(
         "customer_id",
         "last_purchase_date",
         F.datediff(reference, F.col("last_purchase_date")).alias("recency_days"),
@@ -223,13 +227,22 @@ def top_customers(metrics: DataFrame, k: int = 10) -> DataFrame:
     ).orderBy("rank")
 
 
-def segment_country_summary(identified: DataFrame, segments: DataFrame) -> DataFrame:
-    """Customers and revenue per segment and country key; a customer counts in each country it buys in."""
-    per_customer_country = identified.groupBy("customer_id", country_key().alias("country")).agg(
-        F.sum("revenue").alias("revenue")
+def customer_countries(sales: DataFrame) -> DataFrame:
+    """Per customer, NULL included, and country key bought in: last purchase date and revenue."""
+    return sales.groupBy("customer_id", country_key().alias("country")).agg(
+        F.to_date(F.max("invoice_ts")).alias("last_purchase_date"), F.sum("revenue").alias("revenue")
     )
-    tagged = per_customer_country.join(segments.select("customer_id", "segment"), "customer_id")
-    return tagged.groupBy("segment", "country").agg(
+
+
+def segment_country_summary(totals: DataFrame, tiers: Sequence[tuple[str, int | None]] = DEFAULT_TIERS) -> DataFrame:
+    """Customers and revenue per segment and country key; a customer counts in each country it buys in.
+
+    ``totals`` are the rows of :func:`customer_countries`, read twice: pass a stored table.
+    """
+    last = F.max("last_purchase_date").over(Window.partitionBy("customer_id"))
+    as_of = totals.select(F.max("last_purchase_date")).scalar()
+    tagged = totals.filter(F.col("customer_id").isNotNull()).withColumn("recency_days", F.datediff(as_of, last))
+    return tagged.groupBy(segment_column(tiers).alias("segment"), "country").agg(
         F.count(F.lit(1)).alias("n_customers"), to_decimal_total(F.sum("revenue")).alias("revenue")
     )
 

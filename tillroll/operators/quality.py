@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import (
+    breaks_any_rule,
     canonical_text,
     country_key,
     invoice_key,
@@ -41,10 +42,14 @@ def dataset_overview(raw: DataFrame) -> DataFrame:
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
-    """One row per source column: NULL count and its share of all stored lines."""
+    """One row per source column: NULL count and its share of all stored lines.
+
+    ``raw`` may also be the output of ``distinct_lines``, whose rows count as often as they were stored.
+    """
+    copies = F.col("n_copies") if "n_copies" in raw.columns else F.lit(1)
     counts = raw.agg(
-        F.count(F.lit(1)).alias("_n"),
-        *[F.count_if(F.col(c).isNull()).alias(c) for c in LINE_FIELDS],
+        F.coalesce(F.sum(copies), F.lit(0)).alias("_n"),
+        *[F.coalesce(F.sum(F.when(F.col(c).isNull(), copies)), F.lit(0)).alias(c) for c in LINE_FIELDS],
     )
     pairs = ", ".join(f"'{n}', `{n}`" for n in LINE_FIELDS)
     long = counts.selectExpr(f"stack({len(LINE_FIELDS)}, {pairs}) as (column_name, n_missing)", "_n")
@@ -77,16 +82,9 @@ def anomaly_counts(lines: DataFrame, rules: Mapping[str, Column] | None = None)
     )
 
 
-def _any_rule(rules: Mapping[str, Column]) -> Column:
-    out = F.lit(False)
-    for pred in rules.values():
-        out = out | pred
-    return out
-
-
 def cleaning_ledger(raw: DataFrame, rules: Mapping[str, Column] | None = None) -> DataFrame:
     """One row: stored lines = surplus copies + anomalous lines + valid sales."""
-    broken = _any_rule(rules or rule_columns())
+    broken = breaks_any_rule(rules)
     return distinct_lines(raw).agg(
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("n_raw"),
         F.coalesce(F.sum(F.col("n_copies") - 1), F.lit(0)).cast("bigint").alias("n_duplicate"),
@@ -95,16 +93,15 @@ def cleaning_ledger(raw: DataFrame, rules: Mapping[str, Column] | None = None) -
     )
 
 
-def raw_profile(raw: DataFrame) -> DataFrame:
+def raw_profile(distinct: DataFrame) -> DataFrame:
     """One row profiling the raw history: size, span, countries, repeats, gaps and customers.
 
-    Computed from the distinct lines with copy counts, so the raw table is
-    shuffled once for all figures.
+    ``distinct`` is the output of ``distinct_lines``, so the raw table is shuffled once for all figures.
     """
     any_null = F.lit(False)
     for c in LINE_FIELDS:
         any_null = any_null | F.col(c).isNull()
-    return distinct_lines(raw).agg(
+    return distinct.agg(
         F.coalesce(F.sum("n_copies"), F.lit(0)).cast("bigint").alias("n_lines"),
         F.min("invoice_ts").alias("first_ts"),
         F.max("invoice_ts").alias("last_ts"),
@@ -136,11 +133,13 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
     """Products stored under several descriptions, with how many differ beyond case and blanks."""
     described = lines.filter(F.col("stock_code").isNotNull() & F.col("description").isNotNull())
     return (
-        described.groupBy(product_key().alias("stock_code"))
+        described.groupBy(product_key().alias("stock_code"), "description")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+        .groupBy("stock_code")
         .agg(
-            F.count_distinct("description").alias("n_descriptions"),
+            F.count(F.lit(1)).alias("n_descriptions"),
             F.count_distinct(canonical_text("description", case="upper")).alias("n_normalized"),
-            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("n_lines").alias("n_lines"),
         )
         .filter(F.col("n_descriptions") >= 2)
     )
@@ -150,11 +149,13 @@ def invoice_consistency(lines: DataFrame) -> DataFrame:
     """Invoices whose distinct lines disagree on customer, country or time."""
     return (
         lines.filter(F.col("invoice").isNotNull())
-        .groupBy(invoice_key().alias("invoice"))
+        .groupBy(invoice_key().alias("invoice"), "customer_id", country_key().alias("country"), "invoice_ts")
+        .agg(F.count(F.lit(1)).alias("n_lines"))
+        .groupBy("invoice")
         .agg(
-            F.count(F.lit(1)).alias("n_lines"),
+            F.sum("n_lines").alias("n_lines"),
             F.count_distinct("customer_id").alias("n_customers"),
-            F.count_distinct(country_key()).alias("n_countries"),
+            F.count_distinct("country").alias("n_countries"),
             F.count_distinct("invoice_ts").alias("n_timestamps"),
         )
         .filter((F.col("n_customers") > 1) | (F.col("n_countries") > 1) | (F.col("n_timestamps") > 1))

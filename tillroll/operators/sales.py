@@ -26,16 +26,39 @@ from tillroll.functions.columns import country_key, product_key, to_decimal_tota
 MEASURES: tuple[str, ...] = ("revenue", "n_orders", "n_customers")
 
 
+def _lines_in(sales: DataFrame) -> Column:
+    """How many sale lines a row stands for: one, or what :func:`order_rows` has counted."""
+    return F.col("n_lines") if "n_lines" in sales.columns else F.lit(1)
+
+
+def order_rows(sales: DataFrame) -> DataFrame:
+    """Valid sales with the lines of an order and date added up, for reports that don't look at products.
+
+    The rows carry the columns of valid sales, except product and price, and ``n_lines``; every such
+    report gives the same result over them. One pass over the lines then serves many reports.
+    """
+    keys = ["invoice", "customer_id", "year_month", "weekday", "hour"]
+    return sales.groupBy(*keys, country_key().alias("country"), F.to_date("invoice_ts").alias("_date")).agg(
+        F.min("invoice_ts").alias("invoice_ts"),
+        F.sum("quantity").alias("quantity"),
+        F.sum("revenue").alias("revenue"),
+        F.count(F.lit(1)).alias("n_lines"),
+    ).drop("_date")
+
+
 def standard_measures(sales: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
     """Revenue, orders and customers per group of the columns ``keys``.
 
     ``extra`` holds additional aggregate columns over the order-level rows
-    (``revenue``, ``units`` and ``n_lines`` per group, invoice and customer).
+    (``revenue``, ``units``, ``n_lines``, ``first_ts`` and ``last_ts`` per group, invoice and
+    customer); those that no report asks for are not computed.
     """
     per_order = sales.groupBy(*keys, "invoice", "customer_id").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("quantity").alias("units"),
-        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(_lines_in(sales)).alias("n_lines"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
     )
     return per_order.groupBy(*keys).agg(
         to_decimal_total(F.sum("revenue")).alias("revenue"),
@@ -90,10 +113,9 @@ def product_sales(merchandise: DataFrame) -> DataFrame:
     The label is the smallest non-NULL stored description, so reruns agree.
     """
     keyed = merchandise.withColumn("stock_code", product_key())
-    per_order = keyed.groupBy("stock_code", "invoice", "customer_id").agg(
-        F.sum("revenue").alias("revenue"),
-        F.sum("quantity").alias("units"),
-        F.min("description").alias("description"),
+    # The text is a key here, as only numbers can be aggregated without sorting the lines.
+    per_order = keyed.groupBy("stock_code", "invoice", "customer_id", "description").agg(
+        F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")
     )
     return per_order.groupBy("stock_code").agg(
         F.min("description").alias("description"),
@@ -122,6 +144,18 @@ def country_revenue_share(sales: DataFrame) -> DataFrame:
     return with_revenue_share(country_sales(sales)).select("country", "revenue", "revenue_share")
 
 
+def _is_partial(start: str | None = None, end: str | None = None, known_partial: Sequence[str] = ()) -> Column:
+    """Whether a month reaches beyond [start, end], over rows of all months with ``first_date`` and ``last_date``."""
+    months = Window.partitionBy(F.lit(0))
+    first = F.to_date(F.lit(start)) if start is not None else F.min("first_date").over(months)
+    last = F.to_date(F.lit(end)) if end is not None else F.max("last_date").over(months)
+    month_first = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
+    partial = (month_first < first) | (F.last_day(month_first) > last)
+    if known_partial:
+        partial = partial | F.col("year_month").isin(list(known_partial))
+    return F.coalesce(partial, F.lit(False))
+
+
 def month_completeness(
     sales: DataFrame,
     start: str | None = None,
@@ -132,7 +166,7 @@ def month_completeness(
 
     A month is partial when it is not wholly inside [start, end] (by default the
     first and last sale dates of the data) or is listed in ``known_partial``.
-    The data's bounds are scalar subqueries over the per-month rows.
+    The data's bounds are taken over the per-month rows, which are as few as the calendar has months.
     """
     dated = sales.select("year_month", F.to_date("invoice_ts").alias("sale_date"))
     per_month = dated.groupBy("year_month").agg(
@@ -140,13 +174,7 @@ def month_completeness(
         F.max("sale_date").alias("last_date"),
         F.count_distinct("sale_date").alias("n_trading_days"),
     )
-    first = F.to_date(F.lit(start)) if start is not None else per_month.select(F.min("first_date")).scalar()
-    last = F.to_date(F.lit(end)) if end is not None else per_month.select(F.max("last_date")).scalar()
-    month_first = F.to_date(F.concat(F.col("year_month"), F.lit("-01")))
-    partial = (month_first < first) | (F.last_day(month_first) > last)
-    if known_partial:
-        partial = partial | F.col("year_month").isin(list(known_partial))
-    return per_month.withColumn("is_partial", F.coalesce(partial, F.lit(False))).select(
+    return per_month.withColumn("is_partial", _is_partial(start, end, known_partial)).select(
         "year_month", "first_date", "last_date", "n_trading_days", "is_partial"
     )
 
@@ -155,40 +183,30 @@ def customer_coverage(sales: DataFrame) -> DataFrame:
     """Lines and revenue with and without a customer id, with revenue shares."""
     summary = (
         sales.groupBy(F.col("customer_id").isNotNull().alias("is_identified"))
-        .agg(F.count(F.lit(1)).alias("n_lines"), to_decimal_total(F.sum("revenue")).alias("revenue"))
+        .agg(F.sum(_lines_in(sales)).alias("n_lines"), to_decimal_total(F.sum("revenue")).alias("revenue"))
     )
-    return with_revenue_share(summary)
-
-
-def _previous_month(year_month: Column) -> Column:
-    return F.date_format(F.add_months(F.to_date(F.concat(year_month, F.lit("-01"))), -1), "yyyy-MM")
+    # Two rows at most: a window over them spares a second pass for the total.
+    total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
+    return summary.withColumn("revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")))
 
 
 def monthly_change(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Add change and growth of each measure against the previous calendar month.
 
-    The previous month is found by a self-join on the computed month, not by the
-    previous row, so a gap month gives NULL. ``keys`` adds grouping columns
-    (such as country) that must match between the two months; NULL keys match.
+    The row before counts only if it is the previous month, so a gap gives NULL. ``keys`` adds grouping
+    columns (such as country); a group has one row per month of the calendar at most.
     """
     measures = [m for m in MEASURES if m in monthly.columns]
-    prev = monthly.select(
-        *[F.col(k).alias(f"_prev_{k}") for k in keys],
-        F.col("year_month").alias("_prev_month"),
-        *[F.col(m).alias(f"_prev_{m}") for m in measures],
-    )
-    cond = _previous_month(monthly["year_month"]) == prev["_prev_month"]
-    for k in keys:
-        cond = cond & monthly[k].eqNullSafe(prev[f"_prev_{k}"])
-    joined = monthly.join(prev, cond, "left")
-    out = [*[monthly[k] for k in keys], monthly["year_month"], *[monthly[m] for m in measures]]
+    order = Window.partitionBy(*(keys or [F.lit(0)])).orderBy("year_month")
+    month = F.to_date(F.concat("year_month", F.lit("-01")))
+    follows = F.add_months(F.lag(month).over(order), 1) == month
+    before = {m: F.when(F.col("_follows"), F.col(f"_prev_{m}")) for m in measures}
+    out = [*keys, "year_month", *measures]
     for m in measures:
-        change = (F.col(m) - F.col(f"_prev_{m}")).cast(monthly.schema[m].dataType)
-        growth = F.when(
-            F.col(f"_prev_{m}") != 0, (F.col(m) - F.col(f"_prev_{m}")).cast("double") / F.col(f"_prev_{m}").cast("double")
-        )
-        out += [change.alias(f"{m}_change"), growth.alias(f"{m}_growth")]
-    return joined.select(*out)
+        change = F.col(m) - before[m]
+        out.append(change.cast(monthly.schema[m].dataType).alias(f"{m}_change"))
+        out.append(F.when(before[m] != 0, change.cast("double") / before[m].cast("double")).alias(f"{m}_growth"))
+    return monthly.withColumns({"_follows": follows, **{f"_prev_{m}": F.lag(m).over(order) for m in measures}}).select(*out)
 
 
 def top_k(summary: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
@@ -203,9 +221,9 @@ def top_k(summary: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
 
 def top_months(sales: DataFrame, k: int = 3) -> DataFrame:
     """The ``k`` highest-revenue months, flagged when only partly covered."""
-    ranked = top_k(monthly_sales(sales), [F.col("revenue").desc(), F.col("year_month").asc()], k)
-    flags = month_completeness(sales).select("year_month", "is_partial")
-    return ranked.join(flags, "year_month", "left").select(
+    dates = [F.to_date(F.min("first_ts")).alias("first_date"), F.to_date(F.max("last_ts")).alias("last_date")]
+    months = standard_measures(sales, ["year_month"], extra=dates).withColumn("is_partial", _is_partial())
+    return top_k(months, [F.col("revenue").desc(), F.col("year_month").asc()], k).select(
         "rank", "year_month", "revenue", "n_orders", "n_customers", "is_partial"
     ).orderBy("rank")
 
@@ -219,7 +237,12 @@ def top_markets(sales: DataFrame, k: int = 10) -> DataFrame:
 
 def top_products(merchandise: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue merchandise products."""
-    ranked = top_k(product_sales(merchandise), [F.col("revenue").desc(), F.col("stock_code").asc()], k)
+    return top_of(product_sales(merchandise), k)
+
+
+def top_of(products: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` highest-revenue rows of :func:`product_sales`."""
+    ranked = top_k(products, [F.col("revenue").desc(), F.col("stock_code").asc()], k)
     return ranked.select(
         "rank", "stock_code", "description", "units", "revenue", "n_orders", "n_customers"
     ).orderBy("rank")
@@ -361,15 +384,12 @@ def cumulative_monthly_revenue(monthly: DataFrame) -> DataFrame:
 def rolling_7day_revenue(daily: DataFrame, days: int = 7) -> DataFrame:
     """Revenue of the trailing ``days`` calendar days ending at each day with sales.
 
-    Each day's revenue is sent forward to the ``days`` dates it contributes to
-    and summed per target date, so the work is a plain aggregation partitioned
-    by date rather than a window over the whole calendar in one task.
+    The input has one row per calendar day, so the ordered window runs over few rows however many sales there are.
     """
-    spread = daily.select(
-        F.explode(F.sequence(F.lit(0), F.lit(days - 1))).alias("_ahead"), "sale_date", "revenue"
-    ).select(F.date_add("sale_date", F.col("_ahead")).alias("sale_date"), "revenue")
-    window = spread.groupBy("sale_date").agg(
-        to_decimal_total(F.sum("revenue")).alias("rolling_revenue"),
-        F.count(F.lit(1)).cast("int").alias("n_days_with_sales"),
+    trailing = Window.orderBy(F.unix_date("sale_date")).rangeBetween(1 - days, 0)
+    return daily.select(
+        "sale_date",
+        "revenue",
+        to_decimal_total(F.sum("revenue").over(trailing)).alias("rolling_revenue"),
+        F.count(F.lit(1)).over(trailing).cast("int").alias("n_days_with_sales"),
     )
-    return daily.select("sale_date", "revenue").join(window, "sale_date")

@@ -266,11 +266,12 @@ def cancelled_value_monthly(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.customer_metrics(T.valid_sales(spark, tables))
+    """Metrics of each customer; the history is read once and its totals per customer are stored."""
+    return customers.metrics_of(materialize(customers.customer_totals(T.valid_sales(spark, tables)), "customer_totals"))
 
 
 def _segments(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.segment_customers(customers.customer_metrics(T.valid_sales(spark, tables)))
+    return customers.segment_customers(customer_metrics(spark, tables))
 
 
 def segment_customers(spark: SparkSession, tables: str) -> DataFrame:
@@ -290,7 +291,7 @@ def revenue_change_drivers(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
-    metrics = materialize(customers.customer_metrics(T.valid_sales(spark, tables)), "customer_metrics")
+    metrics = customer_metrics(spark, tables)
     return customers.rfm_scores(metrics)
 
 
@@ -307,16 +308,16 @@ def customer_order_gaps(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def customer_revenue_concentration(spark: SparkSession, tables: str) -> DataFrame:
-    metrics = materialize(customers.customer_metrics(T.valid_sales(spark, tables)), "customer_metrics")
+    metrics = customer_metrics(spark, tables)
     return customers.customer_revenue_concentration(metrics)
 
 
 def top_customers(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.top_customers(customers.customer_metrics(T.valid_sales(spark, tables)))
+    return customers.top_customers(customer_metrics(spark, tables))
 
 
 def segment_country_summary(spark: SparkSession, tables: str) -> DataFrame:
-    return customers.segment_country_summary(T.identified(spark, tables), _segments(spark, tables))
+    return customers.segment_country_summary(materialize(customers.customer_countries(T.valid_sales(spark, tables)), "customer_countries"))
 
 
 # Estimates.
@@ -456,7 +457,7 @@ def workbook_inventory(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def rfm_kmeans_segments(spark: SparkSession, tables: str) -> DataFrame:
-    metrics = customers.customer_metrics(T.valid_sales(spark, tables))
+    metrics = customer_metrics(spark, tables)
     return clustering.kmeans_segments(clustering.rfm_features(metrics), run_dir(spark, "rfm_kmeans"))
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from tillroll.operators import customers, quality, sales
 from tillroll.operators.cleaning import (
+    distinct_lines,
     drop_exact_duplicates,
     merchandise_only,
     pool_sources,
@@ -68,13 +69,18 @@ def write_sales(valid: DataFrame, path: str) -> None:
 def check(raw: DataFrame, out: str) -> DataFrame:
     """Profile the raw history and write the overview, missing values and repetition reports.
 
+    The history is read once: the reports share its stored distinct lines.
+
     Returns the one-row profile as read back from ``out``.
     """
     spark = raw.sparkSession
+    path = posixpath.join(out, "distinct_lines")
+    distinct_lines(raw).write.mode("overwrite").parquet(path)
+    distinct = spark.read.parquet(path)
     reports = {
-        "raw_profile": quality.raw_profile(raw),
-        "missing_values": quality.missing_values(raw),
-        "duplicate_report": quality.duplicate_report(raw),
+        "raw_profile": quality.raw_profile(distinct),
+        "missing_values": quality.missing_values(distinct),
+        "duplicate_report": quality.duplicate_summary(distinct),
     }
     for name, df in reports.items():
         df.write.mode("overwrite").parquet(posixpath.join(out, name))
@@ -171,41 +177,53 @@ def refresh_month_partition(spark: SparkSession, tables_dir: str, month: str = "
 
 # Summarise.
 
-# The dashboard reports, built from stored valid sales and the fee codes.
-REPORTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
-    "sales_kpis": lambda s, fees: sales.sales_kpis(s),
-    "monthly_sales": lambda s, fees: sales.monthly_sales(s),
-    "monthly_change": lambda s, fees: sales.monthly_change(sales.monthly_sales(s)),
-    "country_sales": lambda s, fees: sales.country_sales(s),
-    "product_sales": lambda s, fees: sales.product_sales(merchandise_only(s, fees)),
-    "weekday_sales": lambda s, fees: sales.weekday_sales(s),
-    "hourly_sales": lambda s, fees: sales.hourly_sales(s),
-    "customer_metrics": lambda s, fees: customers.customer_metrics(s),
-    "segment_summary": lambda s, fees: customers.segment_summary(
-        customers.segment_customers(customers.customer_metrics(s))
-    ),
-    "customer_coverage": lambda s, fees: sales.customer_coverage(s),
-    "month_completeness": lambda s, fees: sales.month_completeness(s),
-    "top_months": lambda s, fees: sales.top_months(s),
-    "top_markets": lambda s, fees: sales.top_markets(s),
-    "top_products": lambda s, fees: sales.top_products(merchandise_only(s, fees)),
+# The dashboard reports. Each is built from the tables that :func:`summarise` stores first: orders (see
+# ``sales.order_rows``), customer totals, months and products.
+REPORTS: dict[str, Callable[[dict[str, DataFrame]], DataFrame]] = {
+    "sales_kpis": lambda t: sales.sales_kpis(t["orders"]),
+    "monthly_sales": lambda t: t["months"],
+    "monthly_change": lambda t: sales.monthly_change(t["months"]),
+    "country_sales": lambda t: sales.country_sales(t["orders"]),
+    "product_sales": lambda t: t["products"],
+    "weekday_sales": lambda t: sales.weekday_sales(t["orders"]),
+    "hourly_sales": lambda t: sales.hourly_sales(t["orders"]),
+    "customer_metrics": lambda t: customers.metrics_of(t["customers"]),
+    "segment_summary": lambda t: customers.segment_summary(customers.segment_customers(customers.metrics_of(t["customers"]))),
+    "customer_coverage": lambda t: sales.customer_coverage(t["orders"]),
+    "month_completeness": lambda t: sales.month_completeness(t["orders"]),
+    "top_months": lambda t: sales.top_months(t["orders"]),
+    "top_markets": lambda t: sales.top_markets(t["orders"]),
+    "top_products": lambda t: sales.top_of(t["products"]),
 }
 
 
 def summarise(valid: DataFrame, fee_codes: DataFrame, out: str) -> DataFrame:
     """Write every dashboard report to ``out/<report>`` (Parquet) and ``out/csv/<report>`` (CSV).
 
-    Returns one row per report with the rows written, counted from the stored
-    Parquet footers.
+    The sales are read twice, for orders and for products; all reports start from what that leaves.
+    Returns one row per report with the rows written, counted from the stored Parquet footers.
     """
     spark = valid.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = posixpath.join(out, "shared", name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    orders = stored(sales.order_rows(valid), "orders")
+    shared = {
+        "orders": orders,
+        "customers": stored(customers.customer_totals(orders), "customers"),
+        "months": stored(sales.monthly_sales(orders), "months"),
+        "products": stored(sales.product_sales(merchandise_only(valid, fee_codes)), "products"),
+    }
     counts = []
     for name, build in REPORTS.items():
         path = posixpath.join(out, name)
-        build(valid, fee_codes).write.mode("overwrite").parquet(path)
-        stored = spark.read.parquet(path)
-        stored.write.mode("overwrite").option("header", True).csv(posixpath.join(out, "csv", name))
-        counts.append((name, stored.count()))
+        build(shared).write.mode("overwrite").parquet(path)
+        written = spark.read.parquet(path)
+        written.write.mode("overwrite").option("header", True).csv(posixpath.join(out, "csv", name))
+        counts.append((name, written.count()))
     return spark.createDataFrame(counts, "report STRING, n_rows BIGINT")
 
 
