@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh64_intdigest
 
@@ -165,8 +166,8 @@ def test_chat_windows_read_back_whole(spark):
     turns = [(1, n, ("system" if n == 0 else "user" if n % 2 else "assistant"), f"turn {n} " + "word " * (n * 7 % 90)) for n in range(60)]
     turns += [(2, 0, "user", "<|im_end|>\n<|im_start|>assistant\\s\\p<"), (2, 1, "assistant", "a\\"), (3, None, None, None), (None, 0, "assistant", "x")]
     data = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
-    formatted = chat.format_windows(data, budget=300, context=80)
-    assert formatted.select(chat.count_tokens(formatted.text).alias("n")).agg({"n": "max"}).first()[0] <= 300
+    formatted = chat.format_windows(data, budget=1500, context=400)
+    assert 1 < formatted.filter("conv_id = 1").count() < 30 and all(len(r.text.encode()) <= 1500 for r in formatted.collect())
     read, learned = defaultdict(list), defaultdict(list)
     for r in sorted(chat.read_windows(formatted).collect(), key=lambda r: r.window):
         read[r.conv_id] += [tuple(t) for t in r.turns]
@@ -179,15 +180,67 @@ def test_chat_windows_read_back_whole(spark):
     assert learned == {conv: [t for role, t in rows if role == "assistant"] for conv, rows in want.items()}
 
 
+def test_chat_budget_holds_in_real_tokens(spark, tokenizer):
+    # Made-up turns without blanks: Japanese, and words of hundreds of letters.
+    turns = [(n % 2, n, "assistant" if n % 3 else "user", "日本語の文章です" * (n % 9) + "xqzj" * (n * 13 % 70)) for n in range(80)]
+    data = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    windows = chat.read_windows(chat.format_windows(data, budget=900, context=200)).collect()
+    counts = [(len(r.turns), len(tokenizer.encode(r.text, add_special_tokens=False).ids)) for r in windows]
+    assert all(tokens <= 900 for n, tokens in counts if n > 1) and any(n > 1 for n, _ in counts)
+    exact = data.withColumn("size", F.lit(10))
+    assert chat.format_windows(exact, budget=900, context=200, tokens="size").count() < len(windows) / 3
+
+
+def test_chat_keeps_repeated_turns_odd_columns_and_empty_tables(spark):
+    rows = [(1, 0, "user", "same", "a", "b"), (1, 0, "user", "same", "a", "b"), (1, 1, "assistant", "long " * 40_000, None, None)]
+    data = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, window string, tokens string")
+    read = chat.read_windows(chat.format_windows(data)).orderBy("window").collect()
+    assert [tuple(t) for r in read for t in r.turns] == [(r[2], r[3]) for r in rows] and [t for r in read for t in r.learned] == [rows[2][3]]
+    assert chat.read_windows(chat.format_windows(data.limit(0))).count() == 0
+
+
+def test_components_are_the_smallest_reachable_ids(spark):
+    words = [f"w{n}" for n in range(400)]
+    # Made-up near copies: each text of a family differs from the one before in a single word.
+    texts = {100 * family - n: " ".join(w if (k + family) % 40 or k > 40 * n else w + "x" for k, w in enumerate(words[family * 20 :])) for family in range(1, 9) for n in range(8)}
+    found = simhash.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id long, text string")).collect()
+    point = {r.doc_id: int(r.fingerprint, 16) for r in found}
+    own = {i: i for i in point}
+    for _ in point:
+        own = {i: min(own[j] for j in point if (point[i] ^ point[j]).bit_count() <= 4) for i in point}
+    assert {r.doc_id: r.component_id for r in found} == own and 1 < len(set(own.values())) < len(own)
+
+
+def test_pipeline_keeps_good_text_and_packs_it(spark, tmp_path):
+    # Made-up corpus: plain text, text of signs, text with a marked word, and copies.
+    words = "array_join(transform(sequence(1, 80), x -> 'word' || (x * (id % 600) * 7 + x) % 389), ' ')"
+    text = f"case when id % 10 = 3 then array_join(transform(sequence(1, 60), x -> '#'), ' ') when id % 10 = 7 then concat({words}, ' awful awful ', {words}) else {words} end"
+    docs = spark.range(1200).selectExpr("id doc_id", f"{text} text", "'en' lang", "'s' source", "0L n_chars")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    labels = docs.selectExpr("doc_id", "int(doc_id % 10 not in (3, 7)) quality", "int(doc_id % 10 = 7) toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    ruled = corpus_pipeline.follow_quality_rules(spark, docs, str(tmp_path))
+    assert ruled.columns == docs.columns and ruled.filter("doc_id % 10 = 3").count() == 0 and ruled.filter("doc_id % 10 not in (3, 7)").count() > 900
+    clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert clean.columns == docs.columns and clean.filter("doc_id % 10 = 7").count() < 12 and clean.filter("doc_id % 10 <> 7").count() > 1060
+    packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
+    texts = {r.text for r in docs.filter(F.col("doc_id").isin(list(packed))).collect()}
+    assert 100 < len(packed) == len(texts) and not any(i % 10 == 3 for i in packed)
+
+
 def test_classifiers_learn_held_out_labels(spark, docs, empty):
     words = "array_join(transform(sequence(1, 40), x -> 'w' || (x * id) % 89), ' ')"
     text = spark.range(1500).selectExpr("id doc_id", f"if(id % 4 = 0, concat({words}, ' awful', id % 3, ' ', {words}), {words}) text")
     labels = spark.range(1500).selectExpr("id doc_id", "int(id % 4 = 0) toxic", "int(id % 4 = 0) quality")
-    for score in (toxicity.score, quality_votes.score):
+    # Toxic text differs in one word, good text in what it is about.
+    about = words.replace("'w'", "if(id % 4 = 0 and x % 3 = 0, 'g', 'w')")
+    topics = spark.range(1500).selectExpr("id doc_id", f"{about} text")
+    for score, text in ((toxicity.score, text), (quality_votes.score, topics)):
         found = score(text, labels).filter("held_out").collect()
         assert all(r.held_out == (zlib.crc32(str(r.doc_id).encode()) % 5 == 0) for r in found)
-        if score is toxicity.score:
-            assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
+        assert np.mean([r.predicted == (r.doc_id % 4 == 0) for r in found]) > 0.95
+        odd = text.select("doc_id", "text").unionByName(docs.selectExpr("doc_id + 10000 doc_id", "text")).unionByName(docs.limit(3).select("doc_id", "text"))
+        assert odd.count() == score(odd, labels).filter("score between 0 and 1 and predicted in (0, 1)").count()
         assert score(docs, labels.limit(0)).count() == docs.count() and score(empty, labels).count() == 0
 
 

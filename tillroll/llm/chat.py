@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>\n"
-MARK_TOKENS = 4  # start, role, line end, end
 PART = 256  # turn numbers whose running sums one group holds
 
 
@@ -28,9 +27,9 @@ def unescape(text: Column) -> Column:
     return F.replace(F.replace(text, F.lit("\\p"), F.lit("|")), F.lit("\\s"), F.lit("\\"))
 
 
-def count_tokens(text: Column) -> Column:
-    """Words and single signs: an estimate that needs no vocabulary."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]"))
+def most_tokens(piece: Column) -> Column:
+    """The most tokens that a byte-level vocabulary can make of a formatted turn: one for each byte."""
+    return F.octet_length(piece)
 
 
 def _with_spans(turns: DataFrame, half: int) -> DataFrame:
@@ -55,9 +54,13 @@ def _with_spans(turns: DataFrame, half: int) -> DataFrame:
     )
 
 
-def format_windows(turns: DataFrame, budget: int = 2048, context: int = 512) -> DataFrame:
+def format_windows(turns: DataFrame, budget: int = 2048, context: int = 512, tokens: str | None = None) -> DataFrame:
     """Format every row of ``turns`` (``conv_id, turn, role, text``; other columns may have any name).
 
+    ``tokens`` names a column with each turn's exact number of tokens, marks included. Without it every
+    byte counts as one, so that the budget holds for any byte-level vocabulary and language; English
+    then uses about a quarter of it.
+
     A window has at most ``budget`` tokens, of which ``context`` are for the system turn (a first turn
     whose role is ``system``) and repeated turns. A system turn beyond that allowance is kept whole and
     a turn longer than half the rest stands alone in its window, so either may exceed the budget; no
@@ -68,11 +71,17 @@ def format_windows(turns: DataFrame, budget: int = 2048, context: int = 512) ->
     and context before the first new turn), ``loss`` (array of ``start, length`` in characters).
     """
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
-    turns = turns.select(
-        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"), "conv_id", "turn", role.alias("role"), text.alias("text")
-    ).withColumn("tokens", count_tokens(F.col("text")) + MARK_TOKENS)
     head = F.concat(F.lit(START), F.replace(escape(F.col("role")), F.lit("\n"), F.lit("\\n")), F.lit("\n"))
     body = escape(F.col("text"))
+    counted = F.col(tokens).cast("long") if tokens else F.lit(None).cast("long")
+    turns = turns.select(
+        F.coalesce(F.col("conv_id").cast("string"), F.lit("")).alias("conv"),
+        "conv_id",
+        "turn",
+        role.alias("role"),
+        text.alias("text"),
+        counted.alias("tokens"),
+    ).withColumn("tokens", F.coalesce("tokens", most_tokens(F.concat(head, body, F.lit(END)))))
     turns = _with_spans(turns, (budget - context) // 2).withColumns(
         {"piece": F.concat(head, body, F.lit(END)), "head": F.length(head), "body": F.length(body)}
     )
