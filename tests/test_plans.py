@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tillroll.operators import sales
-from tillroll.plans import pipelines, tables
+from tillroll.plans import jobs, pipelines, tables
 
 
 def plan_of(df) -> str:
@@ -42,3 +43,14 @@ def test_stored_sales_prune_months(spark, data_dir, scratch):
     month = pipelines.read_sales(spark, paths["sales"]).filter(F.col("year_month") == "2023-11")
     plan = plan_of(month)
     assert "PartitionFilters: [isnotnull(year_month" in plan
+
+
+@pytest.mark.parametrize(
+    "report",
+    [
+        "top_months", "month_completeness", "monthly_change", "country_monthly_change", "rolling_7day_revenue", "country_revenue_share",
+        "top_markets", "customer_coverage", "revenue_change_drivers", "trace_cancellations", "cumulative_monthly_revenue",
+    ],
+)
+def test_the_history_is_read_once(spark, data_dir, report):
+    assert plan_of(getattr(jobs, report)(spark, os.path.join(data_dir, "sf0.001"))).count("FileScan parquet") == 1

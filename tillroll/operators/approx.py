@@ -1,6 +1,6 @@
 """Sketch-based estimates for histories too large for exact distinct counts.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``) and quantiles
+Distinct counts use HyperLogLog sketches (``hll_sketch_agg``) and quantiles
 the Greenwald-Khanna summary behind ``percentile_approx``. Both merge
 partial sketches map-side, so a month or country holding most of the lines
 still shuffles one small sketch per map task.
@@ -8,24 +8,29 @@ still shuffles one small sketch per map task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import country_key, product_key, year_month_of
 from tillroll.schema import TOTAL
 
-# Relative standard deviation of the distinct-count sketches (1%).
-DISTINCT_RSD = 0.01
+# Binary logarithm of a distinct-count sketch's buckets: 2**13 give a standard error of about 1%.
+LG_BUCKETS = 13
 # Accuracy of the quantile summary: rank error about 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_customers_monthly(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def _estimate(values: str | Column, lg_buckets: int) -> Column:
+    """Estimated number of distinct non-NULL values, 0 if there are none."""
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(values, F.lit(lg_buckets))), F.lit(0)).cast("double")
+
+
+def approx_distinct_customers_monthly(sales: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """Per month: exact lines and estimated distinct customers and orders."""
     return sales.groupBy("year_month").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct("invoice", rsd).cast("double").alias("est_orders"),
+        _estimate("customer_id", lg_buckets).alias("est_customers"),
+        _estimate("invoice", lg_buckets).alias("est_orders"),
     )
 
 
@@ -42,11 +47,11 @@ def approx_order_value_quantiles(invoices: DataFrame, accuracy: int = QUANTILE_A
     )
 
 
-def approx_country_distincts(sales: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_country_distincts(sales: DataFrame, lg_buckets: int = LG_BUCKETS) -> DataFrame:
     """Per country key: exact lines and estimated distinct customers, products and orders."""
     return sales.groupBy(country_key().alias("country")).agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("est_customers"),
-        F.approx_count_distinct(product_key(), rsd).cast("double").alias("est_products"),
-        F.approx_count_distinct("invoice", rsd).cast("double").alias("est_orders"),
+        _estimate("customer_id", lg_buckets).alias("est_customers"),
+        _estimate(product_key(), lg_buckets).alias("est_products"),
+        _estimate("invoice", lg_buckets).alias("est_orders"),
     )

@@ -87,7 +87,7 @@ def segment_summary(segments: DataFrame) -> DataFrame:
     summary = segments.groupBy("segment").agg(
         F.count(F.lit(1)).alias("n_customers"), to_decimal_total(F.sum("revenue")).alias("revenue")
     )
-    return with_revenue_share(summary)
+    return with_revenue_share(summary, few=True)
 
 
 def rfm_scores(metrics: DataFrame) -> DataFrame:

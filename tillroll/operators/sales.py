@@ -126,14 +126,15 @@ def product_sales(merchandise: DataFrame) -> DataFrame:
     )
 
 
-def with_revenue_share(summary: DataFrame) -> DataFrame:
+def with_revenue_share(summary: DataFrame, few: bool = False) -> DataFrame:
     """Add ``revenue_share``: each row's revenue over the sum of all rows, as a double.
 
-    The total is a scalar subquery, computed once by its own aggregation and
-    used as a constant, rather than an unpartitioned window that would pull
-    every group into one task.
+    A summary of ``few`` rows (countries, segments) gets its total from a window over all of them, which
+    spares computing it twice. For others, such as customers, a window would pull every row into one
+    task; their total is a subquery, so ``summary`` should be read from a stored table.
     """
-    total = summary.select(F.sum("revenue")).scalar()
+    revenue = F.sum("revenue")
+    total = revenue.over(Window.partitionBy(F.lit(0))) if few else summary.select(revenue).scalar()
     return summary.withColumn(
         "revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double"))
     )
@@ -141,7 +142,7 @@ def with_revenue_share(summary: DataFrame) -> DataFrame:
 
 def country_revenue_share(sales: DataFrame) -> DataFrame:
     """Each country's revenue and its share of all valid revenue."""
-    return with_revenue_share(country_sales(sales)).select("country", "revenue", "revenue_share")
+    return with_revenue_share(country_sales(sales), few=True).select("country", "revenue", "revenue_share")
 
 
 def _is_partial(start: str | None = None, end: str | None = None, known_partial: Sequence[str] = ()) -> Column:
@@ -185,9 +186,7 @@ def customer_coverage(sales: DataFrame) -> DataFrame:
         sales.groupBy(F.col("customer_id").isNotNull().alias("is_identified"))
         .agg(F.sum(_lines_in(sales)).alias("n_lines"), to_decimal_total(F.sum("revenue")).alias("revenue"))
     )
-    # Two rows at most: a window over them spares a second pass for the total.
-    total = F.sum("revenue").over(Window.partitionBy(F.lit(0)))
-    return summary.withColumn("revenue_share", F.when(total != 0, F.col("revenue").cast("double") / total.cast("double")))
+    return with_revenue_share(summary, few=True)
 
 
 def monthly_change(monthly: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -230,7 +229,7 @@ def top_months(sales: DataFrame, k: int = 3) -> DataFrame:
 
 def top_markets(sales: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` highest-revenue countries with their share of all valid revenue."""
-    shared = with_revenue_share(country_sales(sales))
+    shared = with_revenue_share(country_sales(sales), few=True)
     ranked = top_k(shared, [F.col("revenue").desc(), F.col("country").asc_nulls_last()], k)
     return ranked.select("rank", "country", "revenue", "n_orders", "n_customers", "revenue_share").orderBy("rank")
 
