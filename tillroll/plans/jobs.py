@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 import posixpath
 
-from tillroll.operators import approx, cancellations, cleaning, clustering, customers, feed, products, quality, sales
+from tillroll.operators import approx, cancellations, cleaning, clustering, customers, feed, products, quality, returning, sales
 from tillroll.plans import customer_store, pipelines
 from tillroll.plans import tables as T
-from tillroll.plans.workspace import materialize, run_dir
+from tillroll.plans.versions import publish
+from tillroll.plans.workspace import materialize, output_dir, run_dir
 from tillroll.streaming import feed_stream
 from tillroll.sources import csv_exports, workbooks
 from tillroll.sources.order_lines import schema_check as _schema_check
@@ -295,6 +296,10 @@ def rfm_scores(spark: SparkSession, tables: str) -> DataFrame:
     return customers.rfm_scores(metrics)
 
 
+def predict_returning_customers(spark: SparkSession, tables: str) -> DataFrame:
+    return returning.returning_customers(materialize(returning.customer_days(T.valid_sales(spark, tables)), "customer_days"))
+
+
 def monthly_new_customers(spark: SparkSession, tables: str) -> DataFrame:
     return customers.monthly_new_customers(T.identified(spark, tables))
 
@@ -449,7 +454,8 @@ def consolidate_line_sources(spark: SparkSession, tables: str) -> DataFrame:
         "workbook": workbooks.workbook_lines(T.workbook_files(spark, tables)),
         "feed": feed.first_deliveries(T.line_feed(spark, tables)),
     }
-    return spark.read.parquet(pipelines.consolidate(sources, run_dir(spark, "consolidated"))["sales"])
+    folder = publish(spark, output_dir(spark, "consolidated", tables), lambda new: pipelines.consolidate(sources, new))
+    return spark.read.parquet(posixpath.join(folder, "sales"))
 
 
 def workbook_inventory(spark: SparkSession, tables: str) -> DataFrame:

@@ -7,8 +7,8 @@
 * **summarise** builds every dashboard report from one stored, cleaned input and
   publishes each report as Parquet and as CSV with a header.
 
-Every job writes with ``overwrite``, so a rerun replaces earlier output instead
-of appending to it, and a job stopped halfway is repaired by running it again.
+A rerun replaces earlier output instead of appending to it: cleaning and summary
+publish complete versions, so a run stopped halfway leaves the last one readable.
 The expensive step, the shuffle on all eight columns that finds repeats, runs
 once per job: its result is written once and both outputs are read from it.
 """
@@ -33,7 +33,8 @@ from tillroll.operators.cleaning import (
     with_sale_fields,
 )
 from tillroll.plans import tables
-from tillroll.plans.workspace import run_dir
+from tillroll.plans.versions import publish
+from tillroll.plans.workspace import output_dir, run_dir
 from tillroll.schema import LINE_FIELDS, LINE_SCHEMA, REVENUE
 
 # Schema of stored valid sales: the eight line fields and the four analysis fields.
@@ -135,10 +136,15 @@ def consolidate(sources: dict[str, DataFrame], out: str) -> dict[str, str]:
     return paths
 
 
-def clean_raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The cleaning job: returns the stored valid sales as read back."""
-    paths = clean(tables.raw_lines(spark, tables_dir), run_dir(spark, "clean"))
-    return read_sales(spark, paths["sales"])
+def clean_raw_lines(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """The cleaning job: returns the stored valid sales as read back.
+
+    Publishes quarantine and sales under ``out``, by default a folder that belongs to ``tables_dir``;
+    see :mod:`tillroll.plans.versions`. A rerun replaces them.
+    """
+    raw = tables.raw_lines(spark, tables_dir)
+    folder = publish(spark, out or output_dir(spark, "clean", tables_dir), lambda new: clean(raw, new))
+    return read_sales(spark, posixpath.join(folder, "sales"))
 
 
 def anomalous_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -227,9 +233,16 @@ def summarise(valid: DataFrame, fee_codes: DataFrame, out: str) -> DataFrame:
     return spark.createDataFrame(counts, "report STRING, n_rows BIGINT")
 
 
-def business_summary_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean the history once, then publish every report from the stored sales."""
-    out = run_dir(spark, "summary")
-    paths = clean(tables.raw_lines(spark, tables_dir), posixpath.join(out, "clean"))
-    stored = read_sales(spark, paths["sales"])
-    return summarise(stored, tables.fee_codes(spark, tables_dir), posixpath.join(out, "reports"))
+def business_summary_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
+    """Clean the history once, then publish every report from the stored sales.
+
+    All reports appear under ``out`` at once, by default a folder that belongs to ``tables_dir``.
+    """
+    stored = read_sales(spark, clean(tables.raw_lines(spark, tables_dir), run_dir(spark, "summary"))["sales"])
+    counts = []
+
+    def write(folder: str) -> None:
+        counts.append(summarise(stored, tables.fee_codes(spark, tables_dir), folder))
+
+    publish(spark, out or output_dir(spark, "summary", tables_dir), write)
+    return counts[0]

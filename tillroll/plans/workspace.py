@@ -8,6 +8,7 @@ without losing finished work. A session without that setting is an error.
 
 from __future__ import annotations
 
+import hashlib
 import posixpath
 import uuid
 
@@ -29,6 +30,11 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return posixpath.join(shared_dir(spark), "tillroll", job, uuid.uuid4().hex)
 
 
+def output_dir(spark: SparkSession, job: str, tables: str) -> str:
+    """The folder under the shared one where ``job`` publishes what it makes of the input folder ``tables``."""
+    return posixpath.join(shared_dir(spark), "tillroll", job, hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16])
+
+
 def materialize(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` once under a fresh run folder and read it back.
 
