@@ -1,39 +0,0 @@
-"""Column expressions: keys, rule predicates and derived fields.
-
-Everything here returns a ``Column`` built from built-in Spark functions, so it
-stays inside whole-stage code generation and can be pushed to the scan.
-"""
-
-from tillroll.functions.columns import (
-    WHITESPACE,
-    canonical_text,
-    country_key,
-    hour_of,
-    invoice_key,
-    is_cancelled,
-    month_start,
-    product_key,
-    revenue_of,
-    rule_columns,
-    strip,
-    to_decimal_total,
-    weekday_of,
-    year_month_of,
-)
-
-__all__ = [
-    "WHITESPACE",
-    "canonical_text",
-    "country_key",
-    "hour_of",
-    "invoice_key",
-    "is_cancelled",
-    "month_start",
-    "product_key",
-    "revenue_of",
-    "rule_columns",
-    "strip",
-    "to_decimal_total",
-    "weekday_of",
-    "year_month_of",
-]
