@@ -80,11 +80,28 @@ def test_clean_feed_survives_restart(spark, scratch):
 
 def test_monthly_revenue_counts_each_event_once(spark, scratch):
     out = run_twice(spark, scratch, feed_stream.monthly_revenue)
-    got = spark.read.schema(feed_stream.MONTHLY_SCHEMA).parquet(posixpath.join(out, "monthly"))
+    got = feed_stream.current_months(spark, out)
     got = {r["year_month"]: (r["n_lines"], r["revenue"], r["n_orders"], r["n_customers"]) for r in got.collect()}
     assert got == {"2023-12": (5, D("16.000"), 4, 2), "2000-01": (1, D("2.500"), 1, 1)}
 
 
+def test_monthly_revenue_survives_lines_stored_twice_and_an_empty_feed(spark, scratch):
+    out = run_twice(spark, scratch, feed_stream.monthly_revenue)
+    want = sorted(map(tuple, feed_stream.current_months(spark, out).collect()))
+    # As after a crash between storing a batch and committing it: the same lines under new file names.
+    stored = spark.read.schema(feed_stream.MONTH_LINES_SCHEMA).parquet(posixpath.join(out, "lines", "*"))
+    stored.write.parquet(posixpath.join(out, "lines", "part-again"))
+    landing = os.path.join(scratch, "landing")
+    land(spark, landing, "part-3", [])
+    feed_stream.monthly_revenue(feed_stream.read_feed(spark, landing), out)
+    assert sorted(map(tuple, feed_stream.current_months(spark, out).collect())) == want
+
+    land(spark, os.path.join(scratch, "quiet"), "part-1", [])
+    out = os.path.join(scratch, "quiet-out")
+    feed_stream.monthly_revenue(feed_stream.read_feed(spark, os.path.join(scratch, "quiet")), out)
+    assert feed_stream.current_months(spark, out).count() == 0
+
+
 def test_customer_last_purchase_ignores_arrival_order(spark, scratch):
     out = run_twice(spark, scratch, feed_stream.customer_last_purchase)
     got = spark.read.parquet(posixpath.join(out, "customers"))

@@ -397,9 +397,7 @@ def stream_anomalous_lines(spark: SparkSession, tables: str) -> DataFrame:
 def stream_monthly_revenue(spark: SparkSession, tables: str) -> DataFrame:
     out = run_dir(spark, "stream_monthly_revenue")
     feed_stream.monthly_revenue(_feed_stream(spark, tables), out)
-    return spark.read.schema(feed_stream.MONTHLY_SCHEMA).parquet(posixpath.join(out, "monthly")).select(
-        "year_month", "n_lines", "revenue", "n_orders", "n_customers"
-    )
+    return feed_stream.current_months(spark, out)
 
 
 def stream_customer_last_purchase(spark: SparkSession, tables: str) -> DataFrame:

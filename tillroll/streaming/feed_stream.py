@@ -17,9 +17,9 @@ batch by batch. All jobs share two rules:
   ``foreachBatch`` into a folder named after the batch id, replaced on replay,
   so a batch re-run after a crash overwrites its own output.
 
-Reports that need exact distinct counts (orders per month or per customer)
-are not summed across batches; the groups a batch touches are recomputed from
-the stored lines of those groups only, found by partition pruning.
+Distinct counts stay exact across batches. Per month, the orders and customers
+already seen are streaming state, and a batch adds only new ones. Per customer,
+the buckets a batch touches are recomputed from their stored order rows.
 """
 
 from __future__ import annotations
@@ -48,14 +48,19 @@ FEED_SALES_SCHEMA = T.StructType(
     ]
 )
 
+# What the monthly table needs of a valid feed sale.
+MONTH_LINES_SCHEMA = T.StructType(
+    [FEED_SALES_SCHEMA[name] for name in ("event_id", "year_month", "invoice", "customer_id", "revenue")]
+)
+
 # The stored monthly table of the feed.
 MONTHLY_SCHEMA = T.StructType(
     [
+        T.StructField("year_month", T.StringType()),
         T.StructField("n_lines", T.LongType()),
         T.StructField("revenue", TOTAL),
         T.StructField("n_orders", T.LongType()),
         T.StructField("n_customers", T.LongType()),
-        T.StructField("year_month", T.StringType()),
     ]
 )
 
@@ -156,43 +161,59 @@ def clean_feed(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
 
 
 def monthly_revenue(feed: DataFrame, out: str, once: bool = True) -> StreamingQuery:
-    """Keep ``out/monthly`` (one row per invoice month) current as feed batches arrive.
+    """Keep the table that :func:`current_months` reads (one row per invoice month) current as feed batches arrive.
 
-    Each batch's valid lines are stored by month; then only the months the
-    batch touched are recomputed from the stored lines of those months and
-    replaced, so late lines land in their own month and distinct counts stay
-    exact however many batches an invoice spans.
+    Two queries work in a row. The first stores each event's valid line once. The second follows
+    those lines and keeps, in its streaming state, every line, order and customer of every month it
+    has seen; a batch adds the ones that are new to the totals of the batch before. So a batch reads
+    its own lines and one row per month, however many lines are stored, late lines count in their own
+    month, and an invoice that spans batches is one order.
     """
     lines_root = posixpath.join(out, "lines")
-    monthly_path = posixpath.join(out, "monthly")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        sales = feed_sales(batch).select("year_month", "invoice", "customer_id", "revenue")
-        staged = _stage(sales, out, batch_id)
-        _write_by(staged, lines_root, "year_month", batch_id)
-        # Months in one batch are a short, calendar-bounded list.
-        touched = [r[0] for r in staged.select("year_month").distinct().collect()]
-        if not touched:
-            return
-        lines = _read_keys(spark, lines_root, "year_month", touched)
-        per_order = lines.groupBy("year_month", "invoice", "customer_id").agg(
-            F.count(F.lit(1)).alias("n"), F.sum("revenue").alias("revenue")
-        )
-        monthly = per_order.groupBy("year_month").agg(
-            F.sum("n").alias("n_lines"),
-            to_decimal_total(F.sum("revenue")).alias("revenue"),
-            F.count_distinct("invoice").alias("n_orders"),
-            F.count_distinct("customer_id").alias("n_customers"),
-        )
-        (
-            monthly.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("year_month")
-            .parquet(monthly_path)
+    monthly_root = posixpath.join(out, "monthly")
+
+    def store(events: DataFrame, batch_id: int) -> None:
+        lines = feed_sales(events).select(*[f.name for f in MONTH_LINES_SCHEMA])
+        lines.write.mode("overwrite").parquet(posixpath.join(lines_root, f"part-{batch_id}"))
+
+    def add(seen: DataFrame, batch_id: int) -> None:
+        is_kind = {name: F.col("kind") == name for name in ("line", "order", "customer")}
+        totals = seen.filter("first_batch = last_batch").groupBy("year_month").agg(
+            F.count_if(is_kind["line"]).alias("n_lines"),
+            F.sum(F.when(is_kind["line"], F.col("revenue"))).alias("revenue"),
+            F.count_if(is_kind["order"]).alias("n_orders"),
+            F.count_if(is_kind["customer"]).alias("n_customers"),
         )
+        if batch_id:
+            before = seen.sparkSession.read.schema(MONTHLY_SCHEMA).parquet(_batch_folder(monthly_root, batch_id - 1))
+            totals = totals.unionByName(before)
+        measures = [F.sum(name).alias(name) for name in ("n_lines", "n_orders", "n_customers")]
+        months = totals.groupBy("year_month").agg(*measures, to_decimal_total(F.sum("revenue")).alias("revenue"))
+        months.coalesce(1).write.mode("overwrite").parquet(_batch_folder(monthly_root, batch_id))
+
+    _run(_each_new_batch(feed, store), posixpath.join(out, "_checkpoint"), once=once)
+    lines = feed.sparkSession.readStream.schema(MONTH_LINES_SCHEMA).parquet(posixpath.join(lines_root, "*"))
+    kinds = (("line", F.col("event_id").cast("string")), ("order", F.col("invoice")), ("customer", F.col("customer_id")))
+    keys = F.array(*[F.struct(F.lit(kind).alias("kind"), key.alias("key")) for kind, key in kinds])
+    # A batch of lines stored again after a crash repeats its events, which are then no longer new.
+    seen = (
+        lines.select("year_month", "revenue", F.inline(keys), F.current_timestamp().alias("batch_time"))
+        .filter("key IS NOT NULL")
+        .groupBy("year_month", "kind", "key")
+        .agg(F.max("revenue").alias("revenue"), F.min("batch_time").alias("first_batch"), F.max("batch_time").alias("last_batch"))
+    )
+    writer = seen.writeStream.outputMode("update").foreachBatch(add)
+    return _run(writer, posixpath.join(out, "_monthly_checkpoint"), once=once)
 
-    return _run(_each_new_batch(feed, write), posixpath.join(out, "_checkpoint"), once=once)
+
+def current_months(spark: SparkSession, out: str) -> DataFrame:
+    """The monthly table under ``out`` as of the latest finished batch of :func:`monthly_revenue`."""
+    versions = spark.read.schema(T.StructType([*MONTHLY_SCHEMA, T.StructField("batch_id", T.LongType())])).parquet(
+        posixpath.join(out, "monthly")
+    )
+    # Every batch stores all months, so each month's latest row is its current one.
+    latest = versions.groupBy("year_month").agg(F.max_by(F.struct(*MONTHLY_SCHEMA.names), "batch_id").alias("month"))
+    return latest.select("month.*")
 
 
 def _customer_bucket() -> F.Column:
