@@ -152,6 +152,22 @@ def test_links_connect_what_close_fingerprints_connect(spark, crowded):
     assert groups((r.a, r.b) for r in links) == groups((a, b) for a in points for b in points if near(a, b))
 
 
+def test_grids_get_finer_with_the_corpus_and_miss_no_pair():
+    sizes = [simhash._whole_groups(10**n, 4) for n in range(1, 12)]
+    assert sizes == sorted(sizes) and sizes[0] < sizes[-1]
+    random = np.random.default_rng(2)
+    a = random.integers(0, 2**64, 500, np.uint64)
+    flips = [np.bitwise_or.reduce(np.uint64(1) << random.choice(64, n % 5, replace=False).astype(np.uint64), initial=np.uint64(0)) for n in range(500)]
+    b = a ^ np.array(flips, np.uint64)
+    counts = lambda x: [(int(x) >> s & 3).bit_count() for s in range(0, 64, 2)]
+    assert simhash._apart(a, a[::-1]).tolist() == [sum(abs(p - q) for p, q in zip(counts(x), counts(y))) for x, y in zip(a, a[::-1])]
+    assert (simhash._apart(a, b) <= np.bitwise_count(a ^ b)).all()
+    for whole in sorted(set(sizes)):
+        masks = [mask & (2**64 - 1) for mask in simhash._grids(4, whole)]
+        cells = lambda x: [sum(n << 2 * s for s, n in enumerate(counts(x))) & mask for mask in masks]
+        assert all(any(p == q for p, q in zip(cells(x), cells(y))) for x, y in zip(a[:60], b[:60]))
+
+
 def test_fingerprints_match_their_definition(docs, empty):
     for r in simhash.near_duplicates(docs).filter("doc_id is not null").collect():
         words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), TEXTS[r.doc_id] or ""))

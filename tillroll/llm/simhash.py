@@ -4,9 +4,11 @@ A fingerprint is cut into 32 segments of two bits, and each segment is replaced
 its number of set bits. One differing bit changes one count by one, so the
 Manhattan distance of the counts never exceeds the number of differing bits:
 fingerprints within ``k`` bits are points within Manhattan distance ``k``. With
-the 32 counts dealt into ``k + 3`` groups, such points agree on at least three
-whole groups. Every choice of three groups is therefore a grid; points in one cell
-of it are compared bit by bit, and no link is missed.
+the 32 counts dealt into ``k + m`` groups, such points agree on at least ``m``
+whole groups. Every choice of ``m`` groups is therefore a grid. Points in one cell
+of it that lie within Manhattan distance ``k`` are compared bit by bit, and no link
+is missed. ``m`` follows the number of fingerprints: the more there are, the finer
+the grids, so cells don't fill up as a corpus grows.
 
 Cells with very many points are not compared pair by pair. Two fingerprints are
 within four bits exactly if some value is within two bits of both, so their
@@ -17,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import combinations
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +34,8 @@ LOW_BITS = 0x5555555555555555
 LOWER = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 # Points of a cell up to which comparing pairs costs less than joining on the values between them.
 CROWDED = 4096
+# Pairs of points compared in the time that placing one more point in a grid takes.
+PAIRS_PER_POINT = 32
 
 
 def fingerprints(docs: DataFrame, shingle: int = 4) -> DataFrame:
@@ -80,10 +85,32 @@ def _bit_counts(fingerprint: Column) -> Column:
     return low.bitwiseXOR(high).bitwiseOR(F.shiftleft(low.bitwiseAND(high), 1))
 
 
-def _grids(distance: int) -> list[int]:
+def _whole_groups(points: int, distance: int) -> int:
+    """The number of groups that make a cell, for the least work over ``points`` fingerprints.
+
+    Two random segments have the same count with a chance of 3 in 8.
+    """
+
+    def work(whole: int) -> float:
+        neighbours = points * (3 / 8) ** (32 * whole / (distance + whole))
+        return comb(distance + whole, whole) * (1 + neighbours / PAIRS_PER_POINT)
+
+    return min(range(1, 9), key=work)
+
+
+def _grids(distance: int, whole: int) -> list[int]:
     """For each grid, a mask of the segments whose counts make its cells."""
-    groups = [sum(3 << 2 * s for s in part.tolist()) for part in np.array_split(np.arange(32), distance + 3)]
-    return [_signed(sum(chosen)) for chosen in combinations(groups, 3)]
+    groups = [sum(3 << 2 * s for s in part.tolist()) for part in np.array_split(np.arange(32), distance + whole)]
+    return [_signed(sum(chosen)) for chosen in combinations(groups, whole)]
+
+
+def _apart(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Manhattan distance of the segments' bit counts, for pairs of fingerprints."""
+    low_bits = np.uint64(LOW_BITS)
+    one, two = ((x & low_bits, x >> np.uint64(1) & low_bits) for x in (a, b))
+    odd = one[0] ^ one[1] ^ two[0] ^ two[1]
+    # Without an odd difference, counts are equal or 0 and 2.
+    return np.bitwise_count(odd) + 2 * np.bitwise_count(((one[0] & one[1]) ^ (two[0] & two[1])) & ~odd)
 
 
 def _compare_cells(distance: int):
@@ -91,7 +118,8 @@ def _compare_cells(distance: int):
 
     def spanning(cells: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[int, int]]:
         """Enough of the links within the cells to connect whatever they connect."""
-        cell, point = (np.concatenate(parts) for parts in zip(*cells))
+        cell, signed = (np.concatenate(parts) for parts in zip(*cells))
+        point = signed.view(np.uint64)
         above: dict[int, int] = {}
 
         def top(x: int) -> int:
@@ -102,8 +130,9 @@ def _compare_cells(distance: int):
         left = np.arange(len(cell) - 1)
         step = 1
         while len(left := left[left + step < len(cell)]) and len(left := left[(cell[left] == cell[left + step]).all(axis=1)]):
-            near = left[np.bitwise_count((point[left] ^ point[left + step]).view(np.uint64)) <= distance]
-            for a, b in zip(point[near].tolist(), point[near + step].tolist()):
+            near = left[_apart(point[left], point[left + step]) <= distance]
+            near = near[np.bitwise_count(point[near] ^ point[near + step]) <= distance]
+            for a, b in zip(signed[near].tolist(), signed[near + step].tolist()):
                 if (x := top(a)) != (y := top(b)):
                     above[max(x, y)] = min(x, y)
                     yield a, b
@@ -143,8 +172,11 @@ def near_links(points: DataFrame, distance: int = 4, crowded: int = CROWDED) ->
     if not 0 <= distance <= 4:
         raise ValueError(f"links are defined for 0 to 4 differing bits, not {distance}")
     counts = _bit_counts(F.col("fingerprint"))
-    cells = [F.struct(F.lit(n).alias("grid"), counts.bitwiseAND(F.lit(mask)).alias("cell")) for n, mask in enumerate(_grids(distance))]
-    placed = points.select("fingerprint", F.inline(F.array(*cells)))
+    grids = _grids(distance, _whole_groups(points.count(), distance))
+    cells = [F.struct(F.lit(n).alias("grid"), counts.bitwiseAND(F.lit(mask)).alias("cell")) for n, mask in enumerate(grids)]
+    # Fingerprints are small and come in few partitions; every one makes many rows from here on.
+    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    placed = points.repartition(tasks, "fingerprint").select("fingerprint", F.inline(F.array(*cells)))
     full = materialize(placed.groupBy("grid", "cell").agg(F.count("*").alias("n")).filter(F.col("n") > crowded).drop("n"), "simhash_cells")
     compared = (
         placed.join(full, ["grid", "cell"], "left_anti")
@@ -171,17 +203,30 @@ def _links_between(points: DataFrame, near: list[int], far: list[int]) -> DataFr
     return reach["far"].join(hubs, "between").filter("fingerprint <> b").select(F.col("fingerprint").alias("a"), "b").distinct()
 
 
+def _join_groups(rows: DataFrame, groups: DataFrame, key: str, total: int) -> DataFrame:
+    """``rows`` with the columns that ``groups`` has for their ``key``, without gathering a frequent key in one task.
+
+    ``groups`` has one row per key, with its number of rows ``n`` among ``total``. Fewer than a thousand
+    keys can hold over a thousandth of all rows; those are sent to the rows instead of the rows to them.
+    """
+    frequent = groups.filter(F.col("n") * 1000 > total)
+    rest = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(groups, key)
+    return rows.join(F.broadcast(frequent), key).unionByName(rest).drop("n")
+
+
 def near_duplicates(docs: DataFrame, shingle: int = 4, distance: int = 4) -> DataFrame:
     """``doc_id, fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
     Documents whose fingerprints differ in at most ``distance`` bits are linked; the component id is
-    the smallest id that a chain of links reaches. Rows without an id take part in chains. For the
-    treatment of odd texts see :func:`fingerprints`.
+    the smallest id that a chain of links reaches. Rows without an id take part in chains. An empty
+    table gives an empty result. For the treatment of odd texts see :func:`fingerprints`.
     """
     marked = materialize(fingerprints(docs, shingle), "simhash")
-    roots = components(near_links(marked.select("fingerprint").distinct(), distance)).withColumnRenamed("node", "fingerprint")
-    rooted = marked.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    least = rooted.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    return rooted.join(least, "root").select(
+    points = materialize(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("least"), F.count("*").alias("copies")), "simhash_points")
+    roots = components(near_links(points.select("fingerprint"), distance)).withColumnRenamed("node", "fingerprint")
+    rooted = materialize(points.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "simhash_roots")
+    least = rooted.groupBy("root").agg(F.min("least").alias("component_id"), F.count("*").alias("n"))
+    found = _join_groups(rooted, least, "root", rooted.count()).select("fingerprint", "component_id", F.col("copies").alias("n"))
+    return _join_groups(marked, materialize(found, "simhash_components"), "fingerprint", marked.count()).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
