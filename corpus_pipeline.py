@@ -4,7 +4,7 @@ Each stage takes the session, the documents the stage before kept, and the folde
 of the input tables. All but the last return documents with their columns as they
 came; :func:`run` stores every stage's result in the shared folder and goes on from
 there. A rejected id goes with all rows that carry it; documents without an id are
-judged but cannot be named, and stay, except where they repeat a text exactly.
+told apart by their text.
 """
 
 from __future__ import annotations
@@ -18,20 +18,30 @@ from tillroll.plans.tables import table_path
 from tillroll.plans.workspace import materialize
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """``docs`` with an id made from the text where a row has none: 2**62 or more, so rows with ids come first."""
+    made = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit(2**62 - 1)).bitwiseOR(F.lit(2**62))
+    return docs.withColumn("doc_id", F.coalesce("doc_id", made))
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id isn't rejected. Rejected ids grow with the corpus, so they aren't broadcast."""
-    return docs.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select(*docs.columns)
+    """The rows of ``docs`` whose id, as :func:`_named` gives it, isn't rejected.
+
+    Rejected ids grow with the corpus, so they aren't broadcast.
+    """
+    rows = _named(docs.select(F.struct("*").alias("doc"), "doc_id", "text"))
+    return rows.join(rejected.select("doc_id").distinct().hint("merge"), "doc_id", "left_anti").select("doc.*")
 
 
 def follow_quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop texts that are too short, repetitive, or worded unlike trusted text."""
-    return _without(docs, quality_rules.assess(docs, trusted_documents(docs, tables)).filter(~F.coalesce("kept", F.lit(False))))
+    return _without(docs, quality_rules.assess(_named(docs), trusted_documents(docs, tables)).filter(~F.coalesce("kept", F.lit(False))))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Drop texts that the toxicity network marks."""
     labels = spark.read.parquet(table_path(tables, "labels"))
-    return _without(docs, toxicity.score(docs, labels).filter("predicted = 1"))
+    return _without(docs, toxicity.score(_named(docs), labels).filter("predicted = 1"))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -49,7 +59,7 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables: str) -> Data
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep one document of each group of near duplicates: the one with the smallest id."""
-    return _without(docs, simhash.near_duplicates(docs, shingle=4, distance=4).filter("doc_id <> component_id"))
+    return _without(docs, simhash.near_duplicates(_named(docs), shingle=4, distance=4).filter("doc_id <> component_id"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
