@@ -237,6 +237,11 @@ def test_pipeline_keeps_good_text_and_packs_it(spark, tmp_path):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     ruled = corpus_pipeline.follow_quality_rules(spark, docs, str(tmp_path))
     assert ruled.columns == docs.columns and ruled.filter("doc_id % 10 = 3").count() == 0 and ruled.filter("doc_id % 10 not in (3, 7)").count() > 900
+    unnamed = docs.filter("doc_id < 10").withColumn("doc_id", F.lit(None).cast("long"))
+    stay = corpus_pipeline.follow_quality_rules(spark, docs.unionByName(unnamed), str(tmp_path)).filter("doc_id is null")
+    assert 5 < stay.count() < 10 and stay.filter("text like '#%'").count() == 0
+    near = corpus_pipeline.drop_near_copies(spark, docs.filter("doc_id < 10").unionByName(unnamed), str(tmp_path))
+    assert near.filter("doc_id is null").count() == 0 < near.count()
     clean = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
     assert clean.columns == docs.columns and clean.filter("doc_id % 10 = 7").count() < 12 and clean.filter("doc_id % 10 <> 7").count() > 1060
     packed = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()}
