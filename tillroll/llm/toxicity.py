@@ -16,6 +16,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +25,7 @@ from tillroll.llm.labelled_sample import held_out, labelled_sample
 from tillroll.llm.token_cache import text_slices
 
 BITS, WIDTH, FILTERS, SPANS = 19, 8, 4, (1, 2, 3)
-BLOCK = 256  # texts of the sample looked at together, as intermediate arrays are many times their size
+BLOCK = 1 << 19  # bytes or words of the sample looked at together, as intermediate arrays are many times their size
 SAMPLE = (6000, 2500)  # most documents to learn from: not toxic, toxic
 
 # Frequent words by which a text's language is told.
@@ -47,14 +48,23 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return bounds, padded
 
 
+def _blocks(sizes: np.ndarray) -> list[tuple[int, int]]:
+    """Neighbouring texts, from one up to another, that together have about ``BLOCK`` of what ``sizes`` counts."""
+    cuts = (np.flatnonzero(np.diff(np.cumsum(sizes) // BLOCK)) + 1).tolist()
+    return list(zip([0, *cuts], [*cuts, len(sizes)])) if len(sizes) else []
+
+
 def _sample_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """As :func:`_features`, found block by block."""
-    sizes, rows = [[0]], [np.zeros((0, 3), np.int32)]
-    for at in range(0, len(texts), BLOCK):
-        bounds, found = _features(texts.slice(at, BLOCK))
-        sizes.append(np.diff(bounds))
-        rows.append(found.astype(np.int32))
-    return np.cumsum(np.concatenate(sizes)).astype(np.int64), np.concatenate(rows)
+    lengths = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64)
+    # A word and what parts it from the next take two bytes or more; memory that no row is written to isn't used.
+    rows = np.empty((int(lengths.sum()) // 2 + (1 + max(SPANS)) * len(texts), 3), np.int32)
+    edges = np.zeros(len(texts) + 1, np.int64)
+    for at, end in _blocks(lengths):
+        bounds, found = _features(texts.slice(at, end - at))
+        edges[at : end + 1] = edges[at] + bounds
+        rows[edges[at] : edges[end]] = found
+    return edges, rows[: edges[-1]]
 
 
 def _languages(bounds: np.ndarray, rows: np.ndarray) -> np.ndarray:
@@ -107,17 +117,22 @@ class Network:
         return 1 / (1 + np.exp(-np.clip(self.logits(bounds, rows) - self.thresholds[_languages(bounds, rows)], -30, 30)))
 
 
-def _start(bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray, random: np.random.Generator) -> Network:
-    """Vectors that begin with how much more often toxic texts have a word; unseen words stay at zero."""
-    text = np.repeat(np.arange(len(toxic)), np.diff(bounds))
+def _start(bounds: np.ndarray, rows: np.ndarray, toxic: np.ndarray, used: np.ndarray, random: np.random.Generator) -> Network:
+    """Vectors that begin with how much more often toxic texts among ``used`` have a word; unseen words stay at zero."""
+    labels = np.full(len(toxic), -1)
+    labels[used] = toxic[used]
     seen = [np.zeros(1 << BITS), np.zeros(1 << BITS)]
-    for column in rows.T:
-        pairs = np.unique(text * (1 << BITS) + column)
-        for label in (0, 1):
-            seen[label] += np.bincount(pairs[toxic[pairs >> BITS] == label] & ((1 << BITS) - 1), minlength=1 << BITS)
-    share = [(seen[label] + 0.5) / (np.sum(toxic == label) + 1) for label in (0, 1)]
+    for at, end in _blocks(np.diff(bounds)):
+        text = np.repeat(np.arange(at, end), np.diff(bounds[at : end + 1]))
+        for column in rows[bounds[at] : bounds[end]].T:
+            pairs = np.unique(text * (1 << BITS) + column)
+            for label in (0, 1):
+                seen[label] += np.bincount(pairs[labels[pairs >> BITS] == label] & ((1 << BITS) - 1), minlength=1 << BITS)
+    share = [(seen[label] + 0.5) / (np.sum(labels == label) + 1) for label in (0, 1)]
     odds = np.where(seen[0] + seen[1] > 2, np.log(share[1] / share[0]), 0)
-    vectors = random.normal(0, 0.02, (1 << BITS, WIDTH)).astype(np.float32)
+    vectors = np.empty((1 << BITS, WIDTH), np.float32)
+    for part in np.split(vectors, 16):
+        part[:] = random.normal(0, 0.02, part.shape)
     vectors[:, 0] = np.clip(odds, -2, 4) / 4
     vectors[seen[0] + seen[1] == 0] = 0
     vectors[0] = 0
@@ -172,21 +187,16 @@ def train(texts: pa.Array, toxic: np.ndarray, steps: int = 800, rate: float = 0.
         flat = Network(np.zeros((1 << BITS, WIDTH), np.float32), empty, {s: np.zeros(FILTERS, np.float32) for s in SPANS}, np.zeros(len(SPANS) * FILTERS))
         flat.shift = 5.0 if len(used) and toxic[used[0]] else -5.0
         return flat
-    mask = np.zeros(len(toxic), bool)
-    mask[used] = True
-    inside = np.repeat(mask, np.diff(bounds))
-    kept_bounds = np.concatenate([[0], np.cumsum(np.diff(bounds)[mask])])
-    net = _start(kept_bounds, rows[inside], toxic[mask], random)
+    net = _start(bounds, rows, toxic, used, random)
     passes = math.ceil(steps * batch / len(used))
     for turn in range(passes):
         random.shuffle(used)
         for at in range(0, len(used), batch):
             _learn(net, bounds, rows, toxic, used[at : at + batch], rate / (1 + 5 * turn / passes))
     logits, languages = np.zeros(len(toxic)), np.zeros(len(toxic), np.int64)
-    for at in range(0, len(toxic), BLOCK):
-        own = bounds[at : at + BLOCK + 1]
-        part = own - own[0], rows[own[0] : own[-1]]
-        logits[at : at + BLOCK], languages[at : at + BLOCK] = net.logits(*part), _languages(*part)
+    for at, end in _blocks(np.diff(bounds)):
+        part = bounds[at : end + 1] - bounds[at], rows[bounds[at] : bounds[end]]
+        logits[at:end], languages[at:end] = net.logits(*part), _languages(*part)
     net.thresholds[:] = _threshold(logits[apart], toxic[apart], 0.0)
     for language in range(1, len(net.thresholds)):
         own = apart[languages[apart] == language]
