@@ -88,14 +88,15 @@ def _bit_counts(fingerprint: Column) -> Column:
 def _whole_groups(points: int, distance: int) -> int:
     """The number of groups that make a cell, for the least work over ``points`` fingerprints.
 
-    Two random segments have the same count with a chance of 3 in 8.
+    Two random segments have the same count with a chance of 3 in 8. Cells of a single group would save
+    work only below some 34,000 fingerprints, where it takes seconds either way, so there are two or more.
     """
 
     def work(whole: int) -> float:
         neighbours = points * (3 / 8) ** (32 * whole / (distance + whole))
         return comb(distance + whole, whole) * (1 + neighbours / PAIRS_PER_POINT)
 
-    return min(range(1, 9), key=work)
+    return min(range(2, 9), key=work)
 
 
 def _grids(distance: int, whole: int) -> list[int]:
