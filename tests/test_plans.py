@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import sales
+from tillroll.operators import cancellations, sales
 from tillroll.plans import jobs, pipelines, tables
 
 
@@ -54,3 +54,8 @@ def test_stored_sales_prune_months(spark, data_dir, scratch):
 )
 def test_the_history_is_read_once(spark, data_dir, report):
     assert plan_of(getattr(jobs, report)(spark, os.path.join(data_dir, "sf0.001"))).count("FileScan parquet") == 1
+
+
+def test_net_sales_shuffle_purchases_once(spark, data_dir):
+    plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
+    assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

@@ -106,10 +106,16 @@ def _traceable() -> F.Column:
     return F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull()
 
 
-def _by_purchase(*more: F.Column):
-    """Lines of one customer and product. Those lacking either, or a time, match nothing and are spread by their content."""
-    lone = F.when(~_traceable(), F.xxhash64(*LINE_FIELDS))
-    return Window.partitionBy("customer_id", "_product", lone).orderBy("invoice_ts", *more)
+def _with_purchase(lines: DataFrame) -> DataFrame:
+    """Add ``_product`` and ``_lone``, which with the customer tell purchases apart.
+
+    Lines lacking a customer, code or time match nothing and are spread by their content. Both are stored as
+    columns, so that all windows over :data:`_PURCHASE` share one shuffle.
+    """
+    return lines.withColumns({"_product": product_key(), "_lone": F.when(~_traceable(), F.xxhash64(*LINE_FIELDS))})
+
+
+_PURCHASE = ("customer_id", "_product", "_lone")
 
 
 def trace_cancellations(lines: DataFrame, prefix: str = "C") -> DataFrame:
@@ -121,11 +127,10 @@ def trace_cancellations(lines: DataFrame, prefix: str = "C") -> DataFrame:
     one with the smallest invoice counts.
     """
     cancelled = _cancelled(prefix)
-    rows = lines.filter(cancelled | (_is_valid() & _traceable())).select(
-        *LINE_FIELDS, product_key().alias("_product"), cancelled.alias("_cancelled")
-    )
+    rows = _with_purchase(lines.filter(cancelled | (_is_valid() & _traceable()))).withColumn("_cancelled", cancelled)
     sale = F.when(~F.col("_cancelled"), F.struct("invoice", "invoice_ts"))
-    back = _by_purchase(F.col("_cancelled"), F.col("invoice").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    order = Window.partitionBy(*_PURCHASE).orderBy("invoice_ts", "_cancelled", F.col("invoice").desc())
+    back = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
         rows.withColumn("_sale", F.last(sale, ignorenulls=True).over(back))
         .filter("_cancelled")
@@ -144,16 +149,18 @@ def net_sales_lines(lines: DataFrame, prefix: str = "C") -> DataFrame:
     A cancellation takes its units from the customer's latest sale of the product that has some left,
     so open units behave like a stack: sales raise its height, cancellations lower it, not below zero.
     A sale loses what lies between its top and the lowest height after it. Running sums and minimums
-    give these heights without going through the lines one by one. Of sales at the same time, the one
+    give these heights without going through the lines one by one; the lowest height after a sale is a running
+    minimum from the latest line back, so the work stays in proportion to the lines. Of sales at the same time, the one
     with the higher price, quantity, invoice, code, description and country is on top.
     """
     returned = _cancelled(prefix) & (F.col("quantity") < 0) & _traceable()
-    rows = lines.filter(_is_valid() | returned).select(*LINE_FIELDS, product_key().alias("_product"), returned.alias("_returned"))
-    order = _by_purchase("_returned", "unit_price", "quantity", "invoice", "stock_code", "description", "country")
-    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = _with_purchase(lines.filter(_is_valid() | returned)).withColumn("_returned", returned)
+    order = ["invoice_ts", "_returned", "unit_price", "quantity", "invoice", "stock_code", "description", "country"]
+    purchase = Window.partitionBy(*_PURCHASE)
+    so_far = purchase.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # Cancellations beyond all open units reverse nothing: the height starts again from zero there.
     level = F.sum(F.col("quantity").cast("bigint")).over(so_far)
-    later = order.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    later = purchase.orderBy(*(F.desc(column) for column in order)).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     heights = rows.withColumn("_level", level).withColumn("_height", F.col("_level") - F.least(F.lit(0), F.min("_level").over(so_far)))
     taken = F.least(F.col("quantity"), F.col("_height") - F.min("_height").over(later)).cast("int")
     net = F.col("quantity") - F.col("returned_units")
