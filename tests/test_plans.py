@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import cancellations, sales
+from tillroll.operators import cancellations, cleaning, sales
 from tillroll.plans import jobs, pipelines, tables
 
 
@@ -56,6 +56,13 @@ def test_the_history_is_read_once(spark, data_dir, report):
     assert plan_of(getattr(jobs, report)(spark, os.path.join(data_dir, "sf0.001"))).count("FileScan parquet") == 1
 
 
+def test_lines_are_combined_only_after_the_shuffle(spark, data_dir):
+    raw = tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))
+    for df in (cleaning.drop_exact_duplicates(raw), cleaning.distinct_lines(raw), cleaning.pool_sources({"a": raw, "b": raw})):
+        plan = plan_of(df)
+        assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
+
+
 def test_net_sales_shuffle_purchases_once(spark, data_dir):
     plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

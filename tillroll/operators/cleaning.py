@@ -30,18 +30,23 @@ from tillroll.functions.columns import (
 from tillroll.schema import LINE_FIELDS
 
 
-def distinct_lines(raw: DataFrame) -> DataFrame:
-    """One row per group of identical lines (NULL equals NULL) with ``n_copies``.
+def _together(lines: DataFrame) -> DataFrame:
+    """Bring identical lines together before they are combined.
 
-    Partial aggregation collapses repeats before the shuffle, so a line stored a
-    million times costs one shuffled row per map task.
+    Most lines have no copy, so combining them while the files are read would keep nearly every line of a
+    file's part in memory, or spill it, and save no shuffling. A task after the shuffle holds only its own share.
     """
-    return raw.groupBy(*LINE_FIELDS).agg(F.count(F.lit(1)).alias("n_copies"))
+    return lines.repartition(*LINE_FIELDS)
+
+
+def distinct_lines(raw: DataFrame) -> DataFrame:
+    """One row per group of identical lines (NULL equals NULL) with ``n_copies``."""
+    return _together(raw).groupBy(*LINE_FIELDS).agg(F.count(F.lit(1)).alias("n_copies"))
 
 
 def drop_exact_duplicates(raw: DataFrame) -> DataFrame:
     """Keep one copy of lines equal in all eight source columns."""
-    return raw.select(*LINE_FIELDS).dropDuplicates()
+    return _together(raw.select(*LINE_FIELDS)).dropDuplicates()
 
 
 def flag_cancelled(lines: DataFrame, prefix: str = "C") -> DataFrame:
@@ -115,11 +120,11 @@ def identified_only(sales: DataFrame) -> DataFrame:
 def pool_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per distinct line of all ``sources``, with ``sources``: the names of those that hold it, in their order.
 
-    Copies are combined before the shuffle, whichever source they come from, so loading one twice changes nothing.
+    Copies are combined whichever source they come from, so loading one twice changes nothing.
     """
     tagged = [df.select(*LINE_FIELDS, *(F.lit(name == other).alias(f"_in_{other}") for other in sources)) for name, df in sources.items()]
     pool = reduce(DataFrame.unionByName, tagged)
-    held = pool.groupBy(*LINE_FIELDS).agg(*(F.bool_or(f"_in_{name}").alias(f"_in_{name}") for name in sources))
+    held = _together(pool).groupBy(*LINE_FIELDS).agg(*(F.bool_or(f"_in_{name}").alias(f"_in_{name}") for name in sources))
     names = F.array_compact(F.array(*(F.when(F.col(f"_in_{name}"), F.lit(name)) for name in sources)))
     return held.select(*LINE_FIELDS, names.alias("sources"))
 

@@ -1,7 +1,7 @@
 """Data checks on the raw line history, run before and alongside cleaning.
 
 Most checks are one aggregation. Those that need exact repeats start from
-``distinct_lines`` (one shuffle on all eight columns, with map-side
+``distinct_lines`` (one shuffle on all eight columns before any
 combining), and then read counts weighted by ``n_copies`` instead of
 touching the raw rows again.
 """
