@@ -7,8 +7,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import cancellations, cleaning, sales
+from tillroll.operators import cancellations, cleaning, sales, spreading
 from tillroll.plans import jobs, pipelines, tables
+from tillroll.schema import LINE_SCHEMA
 
 
 def plan_of(df) -> str:
@@ -63,6 +64,21 @@ def test_lines_are_combined_only_after_the_shuffle(spark, data_dir):
         assert plan.count("Exchange") == 1 and plan.rindex("HashAggregate") < plan.index("Exchange")
 
 
+@pytest.fixture()
+def small_tasks(monkeypatch):
+    """Tasks take 1000 lines each, so that a small history needs more of them than the session's 8."""
+    monkeypatch.setattr(spreading.tasks_for, "__defaults__", (1000,))
+
+
+def test_more_lines_take_more_tasks(spark, small_tasks):
+    once = spark.range(20_000).select(*(F.col("id").cast(f.dataType).alias(f.name) if f.name != "invoice_ts" else F.lit(None).cast(f.dataType).alias(f.name) for f in LINE_SCHEMA))
+    raw = once.union(once)
+    for df in (cleaning.drop_exact_duplicates(raw), cleaning.distinct_lines(raw), cleaning.pool_sources({"a": once, "b": once})):
+        assert "_BY_NUM" in plan_of(df) and df.count() == 20_000
+        assert df.select(F.spark_partition_id()).distinct().count() == 40
+    assert cleaning.drop_exact_duplicates(once.limit(100)).rdd.getNumPartitions() <= 8
+
+
 def test_net_sales_shuffle_purchases_once(spark, data_dir):
     plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

@@ -27,16 +27,20 @@ from tillroll.functions.columns import (
     weekday_of,
     year_month_of,
 )
+from tillroll.operators.spreading import spread, tasks_for
 from tillroll.schema import LINE_FIELDS
 
 
-def _together(lines: DataFrame) -> DataFrame:
+def _together(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Bring identical lines together before they are combined.
 
     Most lines have no copy, so combining them while the files are read would keep nearly every line of a
-    file's part in memory, or spill it, and save no shuffling. A task after the shuffle holds only its own share.
+    file's part in memory, or spill it, and save no shuffling. A task after the shuffle holds only its own share,
+    which stays the same size as the history grows. ``n_lines`` is about the number of lines; without it they are
+    counted, which for stored Parquet reads only the files' footers.
     """
-    return lines.repartition(*LINE_FIELDS)
+    n_tasks = tasks_for(lines.sparkSession, lines.count() if n_lines is None else n_lines)
+    return lines.repartition(*LINE_FIELDS) if n_tasks is None else lines.repartition(n_tasks, *LINE_FIELDS)
 
 
 def distinct_lines(raw: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Every job takes a folder holding one Parquet dataset per table
 (``order_lines.parquet``, ``fee_codes.parquet``, ...). Nothing is cached or
 collected here: each loader returns a lazy plan, so Spark prunes columns and
 pushes filters into the scan of whatever report is finally asked for.
+Those of distinct lines first count the stored ones, which reads only the files' footers.
 """
 
 from __future__ import annotations
