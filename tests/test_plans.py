@@ -79,6 +79,13 @@ def test_more_lines_take_more_tasks(spark, small_tasks):
     assert cleaning.drop_exact_duplicates(once.limit(100)).rdd.getNumPartitions() <= 8
 
 
+def test_products_of_a_large_history_are_shuffled_before_they_are_combined(spark, data_dir):
+    merchandise = tables.merchandise(spark, os.path.join(data_dir, "sf0.001"))
+    large = sales.product_sales(merchandise, 50 * spreading.LINES_PER_TASK)
+    assert "50), REPARTITION_BY_NUM" in plan_of(large)
+    assert sorted(large.collect()) == sorted(sales.product_sales(merchandise).collect())
+
+
 def test_net_sales_shuffle_purchases_once(spark, data_dir):
     plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

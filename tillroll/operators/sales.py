@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import country_key, product_key, to_decimal_total
+from tillroll.operators.spreading import spread, tasks_for
 
 MEASURES: tuple[str, ...] = ("revenue", "n_orders", "n_customers")
 
@@ -107,14 +108,16 @@ def hourly_sales(sales: DataFrame) -> DataFrame:
     return standard_measures(sales, ["hour"])
 
 
-def product_sales(merchandise: DataFrame) -> DataFrame:
+def product_sales(merchandise: DataFrame, n_lines: int | None = None) -> DataFrame:
     """Per product code (trimmed, upper-cased): a stable label, units and standard measures.
 
-    The label is the smallest non-NULL stored description, so reruns agree.
+    The label is the smallest non-NULL stored description, so reruns agree. An order seldom holds a product
+    twice, so for a large history, of about ``n_lines`` lines, they are shuffled before they are combined.
     """
-    keyed = merchandise.withColumn("stock_code", product_key())
     # The text is a key here, as only numbers can be aggregated without sorting the lines.
-    per_order = keyed.groupBy("stock_code", "invoice", "customer_id", "description").agg(
+    keys = ["stock_code", "invoice", "customer_id", "description"]
+    keyed = merchandise.withColumn("stock_code", product_key()).select(*keys, "revenue", "quantity")
+    per_order = spread(keyed, tasks_for(merchandise.sparkSession, n_lines or 0), *keys).groupBy(*keys).agg(
         F.sum("revenue").alias("revenue"), F.sum("quantity").alias("units")
     )
     return per_order.groupBy("stock_code").agg(
