@@ -86,6 +86,13 @@ def test_products_of_a_large_history_are_shuffled_before_they_are_combined(spark
     assert sorted(large.collect()) == sorted(sales.product_sales(merchandise).collect())
 
 
+def test_merging_customers_reads_the_history_once(spark, data_dir, monkeypatch):
+    reads = []
+    monkeypatch.setattr(jobs.customer_store, "apply_batch", lambda spark, store, *tables: reads.extend(tables))
+    jobs.upsert_customer_metrics(spark, os.path.join(data_dir, "sf0.001"))
+    assert reads and not any("Exchange" in plan_of(df) for df in reads)
+
+
 def test_net_sales_shuffle_purchases_once(spark, data_dir):
     plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

@@ -466,10 +466,14 @@ def rfm_kmeans_segments(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def upsert_customer_metrics(spark: SparkSession, tables: str) -> DataFrame:
-    """Store customers of the history, then merge the feed's valid sales in twice (the second is a no-op)."""
+    """Store customers of the history, then merge the feed's valid sales in twice (the second is a no-op).
+
+    Every step reads the history's orders and the feed's sales, so both are stored first.
+    """
     store = run_dir(spark, "customer_store")
-    history = T.valid_sales(spark, tables)
+    history = materialize(sales.order_rows(T.valid_sales(spark, tables)), "orders")
     customer_store.create(customers.segment_customers(customers.customer_metrics(history)), store)
-    batch = feed.feed_sales(feed.first_deliveries(T.line_feed(spark, tables)))
+    feed_sales = feed.feed_sales(feed.first_deliveries(T.line_feed(spark, tables)))
+    batch = materialize(feed_sales.select("event_id", "customer_id", "invoice", "invoice_ts", "revenue"), "feed_sales")
     customer_store.apply_batch(spark, store, history, batch)
     return customer_store.apply_batch(spark, store, history, batch)
