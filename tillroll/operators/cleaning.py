@@ -121,14 +121,15 @@ def identified_only(sales: DataFrame) -> DataFrame:
     return sales.filter(F.col("customer_id").isNotNull())
 
 
-def pool_sources(sources: Mapping[str, DataFrame]) -> DataFrame:
+def pool_sources(sources: Mapping[str, DataFrame], n_lines: int | None = None) -> DataFrame:
     """One row per distinct line of all ``sources``, with ``sources``: the names of those that hold it, in their order.
 
-    Copies are combined whichever source they come from, so loading one twice changes nothing.
+    Copies are combined whichever source they come from, so loading one twice changes nothing. ``n_lines`` is
+    about the number of lines in all sources; without it they are counted, which parses them once more.
     """
     tagged = [df.select(*LINE_FIELDS, *(F.lit(name == other).alias(f"_in_{other}") for other in sources)) for name, df in sources.items()]
     pool = reduce(DataFrame.unionByName, tagged)
-    held = _together(pool).groupBy(*LINE_FIELDS).agg(*(F.bool_or(f"_in_{name}").alias(f"_in_{name}") for name in sources))
+    held = _together(pool, n_lines).groupBy(*LINE_FIELDS).agg(*(F.bool_or(f"_in_{name}").alias(f"_in_{name}") for name in sources))
     names = F.array_compact(F.array(*(F.when(F.col(f"_in_{name}"), F.lit(name)) for name in sources)))
     return held.select(*LINE_FIELDS, names.alias("sources"))
 
@@ -142,8 +143,8 @@ def repair_invoice_fields(lines: DataFrame) -> DataFrame:
 
     A value that is missing (NULL, or the till's reset time) is taken from the lines of the same invoice if
     they all agree on it. Values present are kept as they are. Only one row per invoice is joined back.
-    """
     ``lines`` are read three times, once only to count them, and should be stored.
+    """
     reset = F.lit(RESET_TIME).cast("timestamp_ntz")
     present = {"customer_id": F.col("customer_id"), "invoice_ts": F.nullif("invoice_ts", reset), "country": country_key()}
     invoices = lines.filter(F.col("invoice").isNotNull()).groupBy(invoice_key().alias("_invoice")).agg(

@@ -446,13 +446,16 @@ def ingest_workbooks(spark: SparkSession, tables: str) -> DataFrame:
 
 def consolidate_line_sources(spark: SparkSession, tables: str) -> DataFrame:
     """The valid sales of the stored history, branch exports, workbooks and till feed together, as stored."""
+    history, exports, files, messages = (read(spark, tables) for read in (T.raw_lines, T.csv_lines, T.workbook_files, T.line_feed))
     sources = {
-        "history": T.raw_lines(spark, tables),
-        "csv": csv_exports.parsed_lines(csv_exports.classify(T.csv_lines(spark, tables))),
-        "workbook": workbooks.workbook_lines(T.workbook_files(spark, tables)),
-        "feed": feed.first_deliveries(T.line_feed(spark, tables)),
+        "history": history,
+        "csv": csv_exports.parsed_lines(csv_exports.classify(exports)),
+        "workbook": workbooks.workbook_lines(files),
+        "feed": feed.first_deliveries(messages),
     }
-    folder = publish(spark, output_dir(spark, "consolidated", tables), lambda new: pipelines.consolidate(sources, new))
+    # Each stored row gives one line at most, and a workbook one line for some 40 bytes.
+    n_lines = history.count() + exports.count() + messages.count() + (files.agg({"length": "sum"}).first()[0] or 0) // 40
+    folder = publish(spark, output_dir(spark, "consolidated", tables), lambda new: pipelines.consolidate(sources, new, n_lines))
     return spark.read.parquet(posixpath.join(folder, "sales"))
 
 
