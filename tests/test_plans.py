@@ -100,6 +100,17 @@ def test_repair_deals_a_large_history_to_more_tasks(spark, data_dir, small_tasks
     assert repaired.count() == lines.count()
 
 
+def test_tasks_keep_their_size_in_sessions_with_many_partitions(spark, small_tasks):
+    raw = spark.range(40_000).select(*(F.col("id").cast(f.dataType).alias(f.name) if f.name != "invoice_ts" else F.timestamp_seconds("id").cast(f.dataType).alias(f.name) for f in LINE_SCHEMA))
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        for df in (cleaning.drop_exact_duplicates(raw), cleaning.distinct_lines(raw)):
+            assert df.select(F.spark_partition_id()).distinct().count() == 40
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def test_net_sales_shuffle_purchases_once(spark, data_dir):
     plan = plan_of(cancellations.net_sales_lines(tables.raw_lines(spark, os.path.join(data_dir, "sf0.001"))))
     assert plan.count("Exchange") == 1 and "unboundedfollowing" not in plan

@@ -39,7 +39,7 @@ def _together(lines: DataFrame, n_lines: int | None = None) -> DataFrame:
     which stays the same size as the history grows. ``n_lines`` is about the number of lines; without it they are
     counted, which for stored Parquet reads only the files' footers.
     """
-    n_tasks = tasks_for(lines.sparkSession, lines.count() if n_lines is None else n_lines)
+    n_tasks = tasks_for(lines.sparkSession, lines.count() if n_lines is None else n_lines, apart=True)
     return lines.repartition(*LINE_FIELDS) if n_tasks is None else lines.repartition(n_tasks, *LINE_FIELDS)
 
 

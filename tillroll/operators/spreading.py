@@ -15,10 +15,15 @@ LINES_PER_TASK = 500_000
 MOST_TASKS = 200
 
 
-def tasks_for(spark: SparkSession, n_lines: int, lines_per_task: int = LINES_PER_TASK) -> int | None:
-    """Tasks that ``n_lines`` need, or None where the session's number of shuffle partitions is enough."""
-    n = min(-(-n_lines // lines_per_task), MOST_TASKS)
-    return n if n > int(spark.conf.get("spark.sql.shuffle.partitions")) else None
+def tasks_for(spark: SparkSession, n_lines: int, lines_per_task: int = LINES_PER_TASK, *, apart: bool = False) -> int | None:
+    """Tasks that ``n_lines`` need, or None where the session's number of shuffle partitions is enough.
+
+    Adaptive execution joins those partitions to as few tasks as there are cores, however many lines each then
+    holds. With ``apart``, they are therefore enough only if that few tasks would do as well.
+    """
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = min(-(-n_lines // lines_per_task), max(MOST_TASKS, partitions))
+    return n if n > (min(partitions, spark.sparkContext.defaultParallelism) if apart else partitions) else None
 
 
 def spread(lines: DataFrame, n_tasks: int | None, *keys: str | Column) -> DataFrame:
