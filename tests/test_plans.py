@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tillroll.operators import cancellations, cleaning, sales, spreading
+from tillroll.operators import cancellations, cleaning, products, sales, spreading
 from tillroll.plans import jobs, pipelines, tables
 from tillroll.schema import LINE_SCHEMA
 
@@ -86,6 +86,16 @@ def test_products_of_a_large_history_are_shuffled_before_they_are_combined(spark
     assert sorted(large.collect()) == sorted(sales.product_sales(merchandise).collect())
 
 
+def test_pairing_deals_a_large_history_to_more_tasks(spark, data_dir, small_tasks):
+    number = F.col("id")
+    lines = spark.range(20_000).select(F.floor(number / 10).cast("string").alias("invoice"), F.pmod(number * 7, F.lit(37)).cast("string").alias("stock_code"))
+    large = products.co_purchased_pairs(lines, n_lines=20_000)
+    assert "80), REPARTITION_BY_NUM" in plan_of(large)
+    pairs = sorted(large.collect())
+    assert pairs and pairs == sorted(products.co_purchased_pairs(lines).collect())
+    assert "REPARTITION_BY_NUM" in plan_of(jobs.co_purchased_pairs(spark, os.path.join(data_dir, "sf0.001")))
+
+
 def test_merging_customers_reads_the_history_once(spark, data_dir, monkeypatch):
     reads = []
     monkeypatch.setattr(jobs.customer_store, "apply_batch", lambda spark, store, *tables: reads.extend(tables))
