@@ -34,10 +34,3 @@ def data_dir() -> str:
 @pytest.fixture()
 def scratch() -> str:
     return tempfile.mkdtemp(prefix="run-")
-
-
-def write_table(spark, folder: str, name: str, rows: list[tuple], schema) -> str:
-    """Write ``rows`` as the table ``name`` of the input folder ``folder``."""
-    path = os.path.join(folder, f"{name}.parquet")
-    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
-    return path

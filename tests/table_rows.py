@@ -1,4 +1,4 @@
-"""Compare query results, and run the same question in DuckDB."""
+"""Write small tables, compare query results, and run the same question in DuckDB."""
 
 from __future__ import annotations
 
@@ -58,3 +58,10 @@ def duck_rows(tables: str, sql: str):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     cur = con.execute(sql)
     return [d[0] for d in cur.description], cur.fetchall()
+
+
+def write_table(spark, folder: str, name: str, rows: list[tuple], schema) -> str:
+    """Write ``rows`` as the table ``name`` of the input folder ``folder``."""
+    path = os.path.join(folder, f"{name}.parquet")
+    spark.createDataFrame(rows, schema).coalesce(1).write.mode("overwrite").parquet(path)
+    return path

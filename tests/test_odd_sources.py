@@ -8,7 +8,7 @@ from decimal import Decimal
 
 import pytest
 
-from conftest import write_table
+from table_rows import write_table
 from test_workbooks import sheet, workbook
 from tillroll.operators import clustering
 from tillroll.plans import customer_store, jobs
